@@ -26,7 +26,7 @@ def kind(v: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """Variant of the member `name`; SQL NULL when absent or `v` is not an object."""
-    return F.try_variant_get(v, f"$.{name}")
+    return F.try_variant_get(v, f"$.{name}", "variant")
 
 
 def is_object(v: Column) -> Column:

@@ -94,17 +94,7 @@ def e_step_examination(model: DataFrame) -> DataFrame:
 def train_pbm(sessions: DataFrame, iterations: int = em.LIBRARY_ITERATIONS) -> em.Fit:
     """Fits the model on usable sessions, every parameter starting at one half."""
     em.check_iterations(iterations)
-    rows = init_priors(
-        usable_sessions(sessions).select(
-            "query", F.posexplode("results").alias("_pos", "_r")
-        ).select(
-            "query",
-            (F.col("_pos") + 1).cast("bigint").alias("rank"),
-            F.col("_r.resultId").alias("resultId"),
-            F.col("_r.clicked").alias("clicked"),
-        )
-    )
-    return em.fit(rows, iterations)
+    return em.fit(training_rows(sessions), iterations)
 
 
 def retrain_pbm(
@@ -126,3 +116,43 @@ def retrain_pbm(
 def full_model(rows: DataFrame, fitted: em.Fit) -> DataFrame:
     """Nine-column model of the training rows under the fitted parameters."""
     return em.model_rows(rows, fitted)
+
+
+def m_step(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One maximisation step from each row's start values: (attractiveness, examination).
+
+    attrNumerator = 1 + sum of attractiveness posteriors per (query, resultId), and
+    examNumerator = 1 + sum of examination posteriors per rank; denominators are
+    2 plus the impressions of the key.
+    """
+    alpha0 = F.col("attrNumerator") / F.col("attrDenominator").cast("double")
+    gamma0 = F.col("examNumerator") / F.col("examDenominator").cast("double")
+    clicked = F.col("clicked")
+    posteriors = rows.select(
+        "query",
+        "resultId",
+        "rank",
+        attractiveness_posterior(clicked, alpha0, gamma0).alias("_a"),
+        examination_posterior(clicked, alpha0, gamma0).alias("_e"),
+    )
+    attr = posteriors.groupBy("query", "resultId").agg(
+        (F.lit(1.0) + F.sum("_a")).alias("attrNumerator"),
+        (F.count(F.lit(1)) + 2).cast("bigint").alias("attrDenominator"),
+    )
+    exam = posteriors.groupBy("rank").agg(
+        (F.lit(1.0) + F.sum("_e")).alias("examNumerator"),
+        (F.count(F.lit(1)) + 2).cast("bigint").alias("examDenominator"),
+    )
+    return attr, exam
+
+
+def training_rows(sessions: DataFrame) -> DataFrame:
+    """Impressions of usable sessions with starting statistics."""
+    return init_priors(
+        usable_sessions(sessions).select("query", F.posexplode("results").alias("_pos", "_r")).select(
+            "query",
+            (F.col("_pos") + 1).cast("bigint").alias("rank"),
+            F.col("_r.resultId").alias("resultId"),
+            F.col("_r.clicked").alias("clicked"),
+        )
+    )
