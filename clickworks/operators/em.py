@@ -13,13 +13,15 @@ so a hot query or result never concentrates rows in one task after the first,
 partially pre-aggregated, shuffle. Each iteration then
 
 * updates alpha row by row with ``aggregate`` over the cells, gamma passed in as a
-  literal map (no shuffle), and
+  literal map (no shuffle). Higher-order functions are interpreted, so a new gamma
+  never triggers code generation and compilation, and
 * sums the examination posteriors per rank with a partial aggregate; only gamma,
   one row per rank, reaches the driver.
 
 The first iteration reads per-impression start values, which lets retraining
 warm-start old rows while new rows start at one half. Lineage is cut with reliable
-checkpoints every few iterations; in between the state is cached.
+checkpoints every few iterations; in between the newest state is cached, so each
+iteration is a single small job.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ from clickworks.runtime import materialize
 LIBRARY_ITERATIONS = 50
 JOB_ITERATIONS = 20
 MIN_ITERATIONS = 2
-CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY = 10
 # Largest number of distinct ranks passed to tasks as a literal map; beyond it the
 # examination parameters are joined on rank instead.
 MAX_LITERAL_RANKS = 10_000
@@ -107,31 +109,41 @@ def _alpha(state: DataFrame) -> Column:
     return F.col("attrNumerator") / (F.col("impressions") + 2).cast("double")
 
 
-def _first_step(rows: DataFrame) -> tuple[DataFrame, dict[int, tuple[float, int]]]:
-    """Iteration 1 from per-row start values; returns the nested state and gamma."""
+def _cells(rows: DataFrame) -> DataFrame:
+    """Iteration 1 from per-row start values, summed per (query, resultId, rank) cell."""
     alpha0 = F.col("attrNumerator") / F.col("attrDenominator").cast("double")
     gamma0 = F.col("examNumerator") / F.col("examDenominator").cast("double")
     clicked = F.col("clicked")
-    cells = rows.groupBy("query", "resultId", "rank").agg(
+    return rows.groupBy("query", "resultId", "rank").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(clicked, 1).otherwise(0)).cast("bigint").alias("c"),
         F.sum(attractiveness_posterior(clicked, alpha0, gamma0)).alias("sa"),
         F.sum(examination_posterior(clicked, alpha0, gamma0)).alias("se"),
     )
-    nested = cells.groupBy("query", "resultId").agg(
-        F.collect_list(F.struct("rank", "n", "c", "se")).alias("cells"),
-        F.sum("n").alias("impressions"),
-        (F.lit(1.0) + F.sum("sa")).alias("attrNumerator"),
-    )
-    state = materialize(nested)
-    sums = (
-        state.select(F.inline("cells"))
-        .groupBy("rank")
-        .agg(F.sum("n").alias("n"), F.sum("se").alias("se"))
-        .collect()
-    )
-    exam = {int(r["rank"]): (1.0 + float(r["se"]), 2 + int(r["n"])) for r in sums}
-    return state, exam
+
+
+class _Nested:
+    """State with an array of (rank, n, c) cells per pair, for pages with many ranks.
+
+    Gamma reaches tasks as a literal map while its size allows, else by a join.
+    """
+
+    def build(self, cells: DataFrame) -> DataFrame:
+        return cells.groupBy("query", "resultId").agg(
+            F.collect_list(F.struct("rank", "n", "c")).alias("cells"),
+            F.sum("n").alias("impressions"),
+            (F.lit(1.0) + F.sum("sa")).alias("attrNumerator"),
+        )
+
+    def sums(self, state: DataFrame, gamma: dict[int, float]) -> dict[int, float]:
+        if len(gamma) <= MAX_LITERAL_RANKS:
+            return _exam_sums_literal(state, rank_map(gamma))
+        return _exam_sums_joined(state, _gamma_frame(state.sparkSession, gamma))
+
+    def advance(self, state: DataFrame, gamma: dict[int, float]) -> DataFrame:
+        if len(gamma) <= MAX_LITERAL_RANKS:
+            return _advance_literal(state, rank_map(gamma))
+        return _advance_joined(state, _gamma_frame(state.sparkSession, gamma))
 
 
 def _exam_sums_literal(state: DataFrame, gamma: Column) -> dict[int, float]:
@@ -154,13 +166,7 @@ def _advance_literal(state: DataFrame, gamma: Column) -> DataFrame:
         g = F.element_at(gamma, x["rank"])
         return acc + x["c"] + (x["n"] - x["c"]) * attractive_if_unclicked(alpha, g)
 
-    return state.select(
-        "query",
-        "resultId",
-        F.transform("cells", lambda x: F.struct(x["rank"], x["n"], x["c"])).alias("cells"),
-        "impressions",
-        (F.lit(1.0) + F.aggregate("cells", F.lit(0.0), add)).alias("attrNumerator"),
-    )
+    return state.withColumn("attrNumerator", F.lit(1.0) + F.aggregate("cells", F.lit(0.0), add))
 
 
 def _gamma_frame(spark: SparkSession, gamma: dict[int, float]) -> DataFrame:
@@ -195,42 +201,46 @@ def _advance_joined(state: DataFrame, gamma_df: DataFrame) -> DataFrame:
     )
 
 
-def fit(rows: DataFrame, iterations: int = LIBRARY_ITERATIONS, checkpoint_every: int = CHECKPOINT_EVERY) -> Fit:
+def fit(
+    rows: DataFrame,
+    iterations: int = LIBRARY_ITERATIONS,
+    checkpoint_every: int = CHECKPOINT_EVERY,
+    cache: bool = True,
+) -> Fit:
     """Runs exactly `iterations` EM updates over impression rows with start values.
 
     `rows` holds query, rank, resultId, clicked and the four start statistics
     attrNumerator, attrDenominator, examNumerator, examDenominator of each impression.
+    Jobs: one pass over the impressions, then one small aggregate per iteration.
     """
     iterations = check_iterations(iterations)
     spark = rows.sparkSession
-    state, exam = _first_step(rows)
+    cells = materialize(_cells(rows))
+    stats = cells.groupBy("rank").agg(F.sum("n").alias("n"), F.sum("se").alias("se")).collect()
+    exam = {int(r["rank"]): (1.0 + float(r["se"]), 2 + int(r["n"])) for r in stats}
     counts = {r: den for r, (_, den) in exam.items()}
-    cached: DataFrame | None = None
+    layout = _Nested()
+    state = materialize(layout.build(cells))
+    previous: DataFrame | None = None
     for k in range(2, iterations + 1):
         gamma = {r: num / den for r, (num, den) in exam.items()}
-        if len(gamma) <= MAX_LITERAL_RANKS:
-            g = rank_map(gamma)
-            sums = _exam_sums_literal(state, g)
-            nxt = _advance_literal(state, g)
-        else:
-            gdf = _gamma_frame(spark, gamma)
-            sums = _exam_sums_joined(state, gdf)
-            nxt = _advance_joined(state, gdf)
-        if cached is not None and cached is not state:
-            cached.unpersist()
-            cached = None
+        sums = layout.sums(state, gamma)
+        if previous is not None:
+            previous.unpersist()
+            previous = None
+        nxt = layout.advance(state, gamma)
         if (k - 1) % checkpoint_every == 0 or k == iterations:
             nxt = materialize(nxt)
             if state.is_cached:
                 state.unpersist()
-        else:
+        elif cache:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
             if state.is_cached:
-                cached = state
+                previous = state
         state = nxt
         exam = {r: (1.0 + sums.get(r, 0.0), counts[r]) for r in counts}
-    if cached is not None:
-        cached.unpersist()
+    if previous is not None:
+        previous.unpersist()
     attractiveness = state.select(
         "query",
         "resultId",
