@@ -1,7 +1,8 @@
 """DuckDB reference SQL for the queries whose results SQL can state exactly.
 
 Each ``<name>.sql`` file beside this module computes, over views named after the
-tables, what the query of the same name returns. The tests compare the two.
+tables, what the query of the same name returns; the EM fits are generated in
+``em.py``. The tests compare each with its query.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
-    out = {}
+    from clickworks.sql.em import FITS
+
+    out = dict(FITS)
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):
             out[item.name[: -len(".sql")]] = item.read_text()
