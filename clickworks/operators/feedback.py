@@ -64,7 +64,7 @@ def stamped_value(body: Column, received_at: Column, zone: str = SERVER_ZONE) ->
     and the rest of the body is kept byte for byte. With one, the object is rebuilt
     with timestamp first and the other keys in their original order.
     """
-    trimmed = F.trim(body)
+    trimmed = F.regexp_replace(body, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
     v = jv.parse(trimmed)
     ts = jv.field(v, "timestamp")
     has_ts = jv.present(ts)

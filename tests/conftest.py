@@ -43,3 +43,8 @@ def sf_medium(data_root):
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="clickworks-test-")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark):
+    return spark
