@@ -44,19 +44,20 @@ def merge_history(model: DataFrame, sessions: DataFrame, decay: float = DECAY) -
 
 
 def attractiveness_params(model: DataFrame) -> DataFrame:
-    """One row per (query, resultId); both statistics come from the same model row."""
-    picked = model.groupBy("query", "resultId").agg(
-        F.any_value(F.struct("attrNumerator", "attrDenominator")).alias("_a")
+    """One row per (query, resultId); both statistics come from the same model row
+    (one with the largest numerator), with primitive buffers for a hash aggregate."""
+    return model.groupBy("query", "resultId").agg(
+        F.max("attrNumerator").alias("attrNumerator"),
+        F.max_by("attrDenominator", "attrNumerator").alias("attrDenominator"),
     )
-    return picked.select("query", "resultId", "_a.attrNumerator", "_a.attrDenominator")
 
 
 def examination_params(model: DataFrame) -> DataFrame:
     """One row per rank; both statistics come from the same model row."""
-    picked = model.groupBy("rank").agg(
-        F.any_value(F.struct("examNumerator", "examDenominator")).alias("_e")
+    return model.groupBy("rank").agg(
+        F.max("examNumerator").alias("examNumerator"),
+        F.max_by("examDenominator", "examNumerator").alias("examDenominator"),
     )
-    return picked.select("rank", "_e.examNumerator", "_e.examDenominator")
 
 
 def _stored_alpha_gamma(model: DataFrame):
