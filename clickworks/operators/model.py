@@ -44,19 +44,19 @@ def merge_history(model: DataFrame, sessions: DataFrame, decay: float = DECAY) -
 
 
 def attractiveness_params(model: DataFrame) -> DataFrame:
-    """One row per (query, resultId); both statistics come from the same model row
-    (one with the largest numerator), with primitive buffers for a hash aggregate."""
+    """One row per (query, resultId); ``first`` of each column takes both statistics
+    from the same model row, with primitive buffers for a hash aggregate."""
     return model.groupBy("query", "resultId").agg(
-        F.max("attrNumerator").alias("attrNumerator"),
-        F.max_by("attrDenominator", "attrNumerator").alias("attrDenominator"),
+        F.first("attrNumerator").alias("attrNumerator"),
+        F.first("attrDenominator").alias("attrDenominator"),
     )
 
 
 def examination_params(model: DataFrame) -> DataFrame:
     """One row per rank; both statistics come from the same model row."""
     return model.groupBy("rank").agg(
-        F.max("examNumerator").alias("examNumerator"),
-        F.max_by("examDenominator", "examNumerator").alias("examDenominator"),
+        F.first("examNumerator").alias("examNumerator"),
+        F.first("examDenominator").alias("examDenominator"),
     )
 
 

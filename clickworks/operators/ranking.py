@@ -63,13 +63,13 @@ def number_candidates(requests: DataFrame, space: int = QUERY_ID_SPACE) -> DataF
 def distinct_attractiveness(attr: DataFrame) -> DataFrame:
     """One row per (query, resultId) of a published table whose repeated rows are copies.
 
-    Both statistics come from one row (the one with the largest numerator), and the
-    aggregate keeps primitive buffers, so it runs as a hash aggregate with partial
-    aggregation before the shuffle.
+    ``first`` of each column takes both statistics from the same row, nulls kept, and
+    keeps primitive buffers, so it runs as a hash aggregate with partial aggregation
+    before the shuffle.
     """
     return attr.groupBy("query", "resultId").agg(
-        F.max("attrNumerator").alias("attrNumerator"),
-        F.max_by("attrDenominator", "attrNumerator").alias("attrDenominator"),
+        F.first("attrNumerator").alias("attrNumerator"),
+        F.first("attrDenominator").alias("attrDenominator"),
     )
 
 
