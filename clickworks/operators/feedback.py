@@ -18,11 +18,8 @@ SERVER_ZONE = "+03:00"
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def feedback_reason(body: Column, allow_zero_query: bool = False) -> Column:
+def _reason(v: Column, query: Column, results: Column, body: Column, allow_zero_query: bool) -> Column:
     """Null for an accepted body, else the first failing check's code."""
-    v = jv.parse(body)
-    query = jv.field(v, "query")
-    results = jv.field(v, "results")
     query_ok = jv.truthy(query)
     if allow_zero_query:
         query_ok = query_ok | jv.is_numeric_zero(query)
@@ -41,9 +38,17 @@ def feedback_reason(body: Column, allow_zero_query: bool = False) -> Column:
 
 
 def validate_feedback(posts: DataFrame, allow_zero_query: bool = False, body: str = "body") -> DataFrame:
-    """Every post with ``accepted`` and ``reason`` (null when accepted)."""
-    reason = feedback_reason(F.col(body), allow_zero_query)
-    return posts.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    """Every post with ``accepted`` and ``reason`` (null when accepted).
+
+    The body is parsed once into a column; the checks read its members from there.
+    """
+    cols = posts.columns
+    parsed = posts.withColumn("_v", jv.parse(F.col(body)))
+    members = parsed.withColumns(
+        {"_q": jv.field(F.col("_v"), "query"), "_r": jv.field(F.col("_v"), "results")}
+    )
+    reason = _reason(F.col("_v"), F.col("_q"), F.col("_r"), F.col(body), allow_zero_query)
+    return members.select(*cols, reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
 
 
 def local_time(instant: Column, zone: str = SERVER_ZONE) -> Column:
@@ -57,25 +62,29 @@ def _json_key(k: Column) -> Column:
     return F.substring(quoted, 2, F.length(quoted) - 2)
 
 
-def stamped_value(body: Column, received_at: Column, zone: str = SERVER_ZONE) -> tuple[Column, Column, Column]:
-    """(stamped, timestamp text or null, new JSON text) of an accepted body.
+def with_stamp(df: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> DataFrame:
+    """Adds ``stamped``, ``timestamp`` and ``value`` (the payload to publish) to posts.
 
     Without a client timestamp the text is spliced: the stamp becomes the first key
     and the rest of the body is kept byte for byte. With one, the object is rebuilt
     with timestamp first and the other keys in their original order.
     """
-    trimmed = F.regexp_replace(body, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    v = jv.parse(trimmed)
-    ts = jv.field(v, "timestamp")
+    cols = df.columns
+    trimmed = F.regexp_replace(F.col(body), r"^[ \t\n\r]+|[ \t\n\r]+$", "")
+    base = df.withColumn("_text", trimmed).withColumn("_v", jv.parse(F.col("_text")))
+    base = base.withColumn("_ts", jv.field(F.col("_v"), "timestamp"))
+    text, ts = F.col("_text"), F.col("_ts")
     has_ts = jv.present(ts)
-    stamp = local_time(received_at, zone)
-    inner = F.trim(F.substring(trimmed, 2, F.length(trimmed) - 2))
-    stamp_pair = F.concat(F.lit('{"timestamp":'), F.to_json(F.array(stamp)).substr(2, 21))
+    stamp = local_time(F.col("received_at"), zone)
+    inner = F.trim(F.substring(text, 2, F.length(text) - 2))
     spliced = F.concat(
-        stamp_pair, F.when(inner == "", F.lit("")).otherwise(F.concat(F.lit(","), inner)), F.lit("}")
+        F.lit('{"timestamp":'),
+        F.to_json(F.array(stamp)).substr(2, 21),
+        F.when(inner == "", F.lit("")).otherwise(F.concat(F.lit(","), inner)),
+        F.lit("}"),
     )
-    keys = F.map_keys(F.from_json(trimmed, "map<string,string>"))
-    typed = F.try_variant_get(v, "$", "map<string,variant>")
+    keys = F.map_keys(F.from_json(text, "map<string,string>"))
+    typed = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     others = F.transform(
         F.filter(keys, lambda k: k != "timestamp"),
         lambda k: F.concat(_json_key(k), F.lit(":"), F.to_json(F.element_at(typed, k))),
@@ -86,14 +95,16 @@ def stamped_value(body: Column, received_at: Column, zone: str = SERVER_ZONE) ->
         F.when(F.size(others) > 0, F.concat(F.lit(","), F.array_join(others, ","))).otherwise(F.lit("")),
         F.lit("}"),
     )
-    value = F.when(has_ts, rebuilt).otherwise(spliced)
-    timestamp = F.when(has_ts, jv.json_string(ts)).otherwise(stamp)
-    return ~has_ts, timestamp, value
+    return base.select(
+        *cols,
+        (~has_ts).alias("stamped"),
+        F.when(has_ts, jv.json_string(ts)).otherwise(stamp).alias("timestamp"),
+        F.when(has_ts, rebuilt).otherwise(spliced).alias("value"),
+    )
 
 
 def stamp_feedback(accepted: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> DataFrame:
     """Accepted posts with post_id, stamped, timestamp and the payload to publish."""
-    stamped, timestamp, value = stamped_value(F.col(body), F.col("received_at"), zone)
-    return accepted.select(
-        "post_id", stamped.alias("stamped"), timestamp.alias("timestamp"), value.alias("value")
+    return with_stamp(accepted.select("post_id", "received_at", body), zone, body).select(
+        "post_id", "stamped", "timestamp", "value"
     )

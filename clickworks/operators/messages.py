@@ -16,12 +16,17 @@ from clickworks import schemas
 from clickworks.functions import jsonvalues as jv
 
 
-def decode_session(value: Column) -> Column:
-    """The session struct of a payload, or null when any part fails to decode."""
-    v = jv.parse(value)
-    query = jv.integer_or_numeric_string(jv.field(v, "query"))
-    timestamp = jv.json_string(jv.field(v, "timestamp"))
-    items = jv.elements(jv.field(v, "results"))
+_CLEAN_RESULTS = ("ARRAY<OBJECT<clicked: BOOLEAN, resultId: BIGINT>>", "ARRAY<VOID>")
+
+
+def _typed_results(results: Column) -> Column:
+    """Strictly typed results of a parsed ``results`` value, null when not an array.
+
+    When the merged type of all elements is already integer ids and boolean flags
+    (almost every payload), one typed cast suffices; otherwise each element is
+    checked on its own.
+    """
+    fast = F.try_variant_get(results, "$", "array<struct<resultId:bigint,clicked:boolean>>")
 
     def element(e: Column) -> Column:
         return F.struct(
@@ -29,40 +34,67 @@ def decode_session(value: Column) -> Column:
             jv.json_boolean(jv.field(e, "clicked")).alias("clicked"),
         )
 
-    results = F.transform(items, element)
+    slow = F.transform(jv.elements(results), element).cast(schemas.RESULTS)
+    return F.when(jv.kind(results).isin(*_CLEAN_RESULTS), fast).otherwise(slow)
+
+
+def _decoded(messages: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """`keep` columns plus ``_s``, the decoded session struct or null.
+
+    The payload is parsed once into a column and its members are read from it, so
+    no part of the JSON is parsed twice.
+    """
+    v = F.col("_v")
+    parsed = messages.select(*keep, jv.parse(F.col(value)).alias("_v"))
+    members = parsed.select(
+        *keep,
+        jv.is_object(v).alias("_obj"),
+        jv.field(v, "query").alias("_q"),
+        jv.field(v, "timestamp").alias("_t"),
+        jv.field(v, "results").alias("_r"),
+    )
+    typed = members.select(
+        *keep,
+        "_obj",
+        jv.integer_or_numeric_string(F.col("_q")).alias("query"),
+        jv.json_string(F.col("_t")).alias("timestamp"),
+        _typed_results(F.col("_r")).alias("results"),
+    )
     complete = (
-        jv.is_object(v)
-        & query.isNotNull()
-        & timestamp.isNotNull()
-        & results.isNotNull()
-        & F.forall(results, lambda r: r["resultId"].isNotNull() & r["clicked"].isNotNull())
+        F.col("_obj")
+        & F.col("query").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("results").isNotNull()
+        & F.forall("results", lambda r: r["resultId"].isNotNull() & r["clicked"].isNotNull())
     )
-    return F.when(
-        F.coalesce(complete, F.lit(False)),
-        F.struct(query.alias("query"), timestamp.alias("timestamp"), results.cast(schemas.RESULTS).alias("results")),
+    return typed.select(
+        *keep,
+        F.when(F.coalesce(complete, F.lit(False)), F.struct("query", "timestamp", "results")).alias("_s"),
     )
 
 
-def decode_sessions(messages: DataFrame) -> DataFrame:
+def decode_sessions(messages: DataFrame, value: str = "value") -> DataFrame:
     """Every message with ``decoded`` and the session fields (null when not decoded)."""
-    s = decode_session(F.col("value"))
-    return messages.select(
+    d = _decoded(messages, value, ["msg_offset"])
+    return d.select(
         "msg_offset",
-        s.isNotNull().alias("decoded"),
-        s["query"].alias("query"),
-        s["timestamp"].alias("timestamp"),
-        s["results"].alias("results"),
+        F.col("_s").isNotNull().alias("decoded"),
+        F.col("_s.query").alias("query"),
+        F.col("_s.timestamp").alias("timestamp"),
+        F.col("_s.results").alias("results"),
     )
 
 
-def drop_malformed_events(messages: DataFrame, *keep: str) -> DataFrame:
-    """Only messages that decode completely, with their decoded fields."""
-    s = decode_session(F.col("value"))
-    return (
-        messages.select(*keep, "msg_offset", s.alias("_s"))
-        .where(F.col("_s").isNotNull())
-        .select(*keep, "msg_offset", "_s.query", "_s.timestamp", "_s.results")
-    )
+def drop_malformed_events(messages: DataFrame, *keep: str, value: str = "value") -> DataFrame:
+    """Only messages that decode completely, with their decoded fields.
+
+    Rows are kept by generating zero or one session per message, which Spark does
+    not rewrite into a second evaluation of the decode the way it pushes a filter.
+    """
+    cols = [*keep, "msg_offset"] if "msg_offset" not in keep else list(keep)
+    d = _decoded(messages, value, cols)
+    present = F.filter(F.array("_s"), lambda x: x.isNotNull())
+    return d.select(*cols, F.inline(present))
 
 
 def clicked_ranks(sessions: DataFrame, *keep: str) -> DataFrame:

@@ -49,19 +49,32 @@ def conform_sessions(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def session_from_json(text: Column) -> Column:
-    """Lenient decode of one JSON line into the session struct.
+def sessions_from_json_lines(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Splits a table of JSON lines into (sessions, rejected lines).
 
-    query is kept only when it is a JSON integer; timestamp when it is a string (or a
-    number, as its JSON text); each result keeps an integer resultId and a boolean
-    clicked, nulling anything else. Null when the text is not a JSON object.
+    Lenient decode: query is kept only when it is a JSON integer; timestamp when it
+    is a string (or a number, as its JSON text); each result keeps an integer
+    resultId and a boolean clicked, nulling anything else; extra keys are dropped.
+    Rejected lines are those that do not parse as a JSON object. Every other column
+    of `lines` is carried through, so callers keep their offsets or file positions.
+    Each line is parsed once into a column.
     """
-    v = jv.parse(text)
-    ts = jv.field(v, "timestamp")
-    ts_kind = jv.kind(ts)
+    keep = [c for c in lines.columns if c != value]
+    v = F.col("_v")
+    parsed = lines.select(*keep, F.col(value), jv.parse(F.col(value)).alias("_v"))
+    members = parsed.select(
+        *keep,
+        F.col(value),
+        jv.is_object(v).alias("_obj"),
+        jv.field(v, "query").alias("_q"),
+        jv.field(v, "timestamp").alias("_t"),
+        jv.field(v, "results").alias("_r"),
+    )
+    ts_kind = jv.kind(F.col("_t"))
     numeric_ts = (ts_kind == "BIGINT") | ts_kind.startswith("DECIMAL") | (ts_kind == "DOUBLE")
-    raw_ts = F.get_json_object(text, "$.timestamp")
-    timestamp = F.coalesce(jv.json_string(ts), F.when(numeric_ts, raw_ts))
+    timestamp = F.coalesce(
+        jv.json_string(F.col("_t")), F.when(numeric_ts, F.get_json_object(F.col(value), "$.timestamp"))
+    )
 
     def element(e: Column) -> Column:
         return F.when(jv.is_json_null(e), F.lit(None).cast(schemas.RESULT)).otherwise(
@@ -71,31 +84,19 @@ def session_from_json(text: Column) -> Column:
             )
         )
 
-    results = F.transform(jv.elements(jv.field(v, "results")), element)
-    return F.when(
-        jv.is_object(v),
-        F.struct(
-            jv.json_integer(jv.field(v, "query")).alias("query"),
-            timestamp.alias("timestamp"),
-            results.alias("results"),
-        ),
-    )
-
-
-def sessions_from_json_lines(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Splits a table of JSON lines into (sessions, rejected lines).
-
-    Every other column of `lines` is carried through, so callers keep their offsets
-    or file positions. Rejected lines are those that do not parse as a JSON object.
-    """
-    keep = [c for c in lines.columns if c != value]
-    parsed = lines.select(*keep, F.col(value), session_from_json(F.col(value)).alias("_s"))
-    sessions = parsed.where(F.col("_s").isNotNull()).select(
-        *keep, "_s.query", "_s.timestamp", "_s.results"
-    )
-    rejected = parsed.where(F.col("_s").isNull()).select(
-        *keep, F.col(value), F.lit("not_a_json_object").alias("reason")
+    clean = jv.kind(F.col("_r")).isin("ARRAY<OBJECT<clicked: BOOLEAN, resultId: BIGINT>>", "ARRAY<VOID>")
+    fast = F.try_variant_get(F.col("_r"), "$", "array<struct<resultId:bigint,clicked:boolean>>")
+    results = F.when(clean, fast).otherwise(F.transform(jv.elements(F.col("_r")), element).cast(schemas.RESULTS))
+    decoded = members.select(
+        *keep,
+        F.col(value),
+        "_obj",
+        jv.json_integer(F.col("_q")).alias("query"),
+        timestamp.alias("timestamp"),
+        results.alias("results"),
     )
+    sessions = decoded.where("_obj").select(*keep, "query", "timestamp", "results")
+    rejected = decoded.where(~F.col("_obj")).select(*keep, F.col(value), F.lit("not_a_json_object").alias("reason"))
     return sessions, rejected
 
 

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickworks.operators.feedback import SERVER_ZONE, stamped_value, validate_feedback
+from clickworks.operators.feedback import SERVER_ZONE, validate_feedback, with_stamp
 from clickworks.streaming.common import with_trigger
 
 
 def judged_posts(posts: DataFrame, zone: str = SERVER_ZONE, allow_zero_query: bool = False) -> DataFrame:
-    judged = validate_feedback(posts, allow_zero_query)
-    _, _, value = stamped_value(F.col("body"), F.col("received_at"), zone)
-    return judged.withColumn("value", F.when(F.col("accepted"), value))
+    judged = with_stamp(validate_feedback(posts, allow_zero_query), zone)
+    return judged.withColumn("value", F.when(F.col("accepted"), F.col("value"))).drop("stamped", "timestamp")
 
 
 def ingest_feedback(
