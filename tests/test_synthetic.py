@@ -93,3 +93,38 @@ def test_query_texts_follow_the_law(spark):
     assert all(set(r.text.split(" ")) <= {"hello", "world"} for r in default)
     with pytest.raises(ValueError):
         synthetic.synthesize_queries(spark, _rule([], []), 5, 1)
+
+
+def test_synthetic_sessions_follow_text_model_and_rule(spark):
+    from clickworks.functions.ids import query_id
+    from clickworks.operators import ranking
+
+    attr = spark.createDataFrame(
+        [(q, q + 3, 3.0, 4) for q in range(10000)], "query bigint, resultId bigint, attrNumerator double, attrDenominator bigint"
+    )
+    exam = spark.createDataFrame([(r, 1.0, 2) for r in range(1, 11)], "rank int, examNumerator double, examDenominator bigint")
+    rule = _rule([(100.0, [1, 2], 2)], ["alpha beta", "gamma", "delta"])
+    rows = synthetic.synthesize_sessions(spark, rule, attr, exam, 300, 5, "2026-01-01 00:00:00").collect()
+    check = spark.createDataFrame([(r.text,) for r in rows], "text string").select("text", query_id(F.col("text")).alias("q"))
+    ids = {r.text: r.q for r in check.collect()}
+    for r in rows:
+        assert r.query == ids[r.text] and r.timestamp == "2026-01-01 00:00:00"
+        page = [x.resultId for x in r.results]
+        assert page[0] == r.query + 3 and sorted(page[1:]) == [r.query + i for i in range(10) if i != 3]
+        assert [x.clicked for x in r.results] == [True, True] + [False] * 8
+    requests = spark.createDataFrame([(i, r.text, None) for i, r in enumerate(rows)], "request_id bigint, text string, candidates array<bigint>")
+    pages = {r.request_id: r.results for r in ranking.rerank_queries(requests, attr, exam).collect()}
+    assert all(pages[i] == [x.resultId for x in r.results] for i, r in enumerate(rows))
+
+
+def test_position_bias_report_compares_planted_and_fitted(spark, data_root):
+    import os
+
+    from clickworks.plans import tables
+
+    out = {r.rank: r for r in tables.recover_position_bias(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert out
+    for r in out.values():
+        assert 0 < r.examination < 1 and 0 <= r.planted_rate <= 1
+        if r.observed_rate is not None:
+            assert abs(r.observed_rate - r.planted_rate) < 0.15
