@@ -438,7 +438,8 @@ def validate_click_rules(spark, root):
 
 def _first_valid_rule(spark, root, with_phrases: bool = False):
     rules = table(spark, root, "click_rules")
-    valid = synthetic.validate_click_rules(rules).where("valid")
+    unique = rules.groupBy("name").count().where("count = 1").select("name")
+    valid = synthetic.validate_click_rules(rules).where("valid").join(unique, "name", "left_semi")
     if with_phrases:
         valid = valid.join(rules.where(F.size(F.coalesce("queries_parts", F.array(F.lit("x")))) > 0), "name", "left_semi")
     first = valid.select("name").orderBy("name").limit(1).collect()

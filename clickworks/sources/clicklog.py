@@ -30,6 +30,7 @@ def read_click_log_files(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "log_file", "_block", "_first", F.coalesce(F.sum("_lines").over(w), F.lit(0)).alias("_offset")
     )
-    return raw.join(offsets, ["log_file", "_block"]).select(
+    # One row per input split: bounded by the split plan the driver already holds.
+    return raw.join(F.broadcast(offsets), ["log_file", "_block"]).select(
         (F.col("_offset") + F.col("_mono") - F.col("_first")).alias("line_id"), "log_file", "value"
     )
