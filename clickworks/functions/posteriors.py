@@ -27,3 +27,12 @@ def attractiveness_posterior(clicked: Column, alpha: Column, gamma: Column) -> C
 
 def examination_posterior(clicked: Column, alpha: Column, gamma: Column) -> Column:
     return F.when(clicked, F.lit(1.0)).otherwise(examined_if_unclicked(alpha, gamma))
+
+
+def attractive_if_unclicked_sql(alpha: str, gamma: str) -> str:
+    """The same posterior as SQL text, for expressions built once per iteration."""
+    return f"((1.0D - {gamma}) * {alpha} / (1.0D - {alpha} * {gamma}))"
+
+
+def examined_if_unclicked_sql(alpha: str, gamma: str) -> str:
+    return f"((1.0D - {alpha}) * {gamma} / (1.0D - {alpha} * {gamma}))"

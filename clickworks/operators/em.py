@@ -35,11 +35,13 @@ from pyspark.sql import types as T
 
 from clickworks.functions.posteriors import (
     attractive_if_unclicked,
+    attractive_if_unclicked_sql,
     attractiveness_posterior,
     examination_posterior,
     examined_if_unclicked,
+    examined_if_unclicked_sql,
 )
-from clickworks.runtime import materialize
+from clickworks.runtime import materialize, scratch_path
 
 LIBRARY_ITERATIONS = 50
 JOB_ITERATIONS = 20
@@ -123,9 +125,11 @@ def _cells(rows: DataFrame) -> DataFrame:
 
 
 class _Nested:
-    """State with an array of (rank, n, c) cells per pair, for pages with many ranks.
+    """State with an array of (rank, n, c) cells per pair.
 
     Gamma reaches tasks as a literal map while its size allows, else by a join.
+    Each iteration's expressions are built as one SQL text, so constructing the
+    plan costs a single parse instead of many round trips to the JVM.
     """
 
     def build(self, cells: DataFrame) -> DataFrame:
@@ -137,36 +141,58 @@ class _Nested:
 
     def sums(self, state: DataFrame, gamma: dict[int, float]) -> dict[int, float]:
         if len(gamma) <= MAX_LITERAL_RANKS:
-            return _exam_sums_literal(state, rank_map(gamma))
+            g = f"element_at({_map_sql(gamma)}, rank)"
+            e = f"c + (n - c) * {examined_if_unclicked_sql('alpha', g)}"
+            rows = (
+                state.selectExpr(f"{_ALPHA_SQL} AS alpha", "inline(cells)")
+                .groupBy("rank")
+                .agg(F.expr(f"sum({e})").alias("se"))
+                .collect()
+            )
+            return {int(r["rank"]): float(r["se"]) for r in rows}
         return _exam_sums_joined(state, _gamma_frame(state.sparkSession, gamma))
 
     def advance(self, state: DataFrame, gamma: dict[int, float]) -> DataFrame:
         if len(gamma) <= MAX_LITERAL_RANKS:
-            return _advance_literal(state, rank_map(gamma))
+            g = f"element_at({_map_sql(gamma)}, x.rank)"
+            a = attractive_if_unclicked_sql(_ALPHA_SQL, g)
+            update = f"1.0D + aggregate(cells, 0.0D, (acc, x) -> acc + x.c + (x.n - x.c) * {a})"
+            return state.selectExpr(
+                "query",
+                "resultId",
+                "transform(cells, x -> named_struct('rank', x.rank, 'n', x.n, 'c', x.c)) AS cells",
+                "impressions",
+                f"{update} AS attrNumerator",
+            )
         return _advance_joined(state, _gamma_frame(state.sparkSession, gamma))
 
 
-def _exam_sums_literal(state: DataFrame, gamma: Column) -> dict[int, float]:
-    alpha = _alpha(state)
-    g = F.element_at(gamma, F.col("rank"))
-    e = F.col("c") + (F.col("n") - F.col("c")) * examined_if_unclicked(F.col("alpha"), g)
-    rows = (
-        state.select(alpha.alias("alpha"), F.inline("cells"))
-        .groupBy("rank")
-        .agg(F.sum(e).alias("se"))
-        .collect()
-    )
-    return {int(r["rank"]): float(r["se"]) for r in rows}
+_ALPHA_SQL = "(attrNumerator / CAST(impressions + 2 AS DOUBLE))"
+
+
+def _map_sql(values: dict[int, float]) -> str:
+    """A literal map rank -> value as SQL text; doubles written so they parse back exactly."""
+    pairs = ", ".join(f"{int(r)}L, {float(v)!r}D" for r, v in sorted(values.items()))
+    return f"map({pairs})"
 
 
-def _advance_literal(state: DataFrame, gamma: Column) -> DataFrame:
-    alpha = _alpha(state)
+def _loop_session(spark: SparkSession, ranks: int) -> SparkSession:
+    """A child session for the iterations: same executors and cache, its own SQL settings.
+
+    Each iteration's reduction yields one row per rank, so adaptive re-planning only
+    adds latency there, and a few shuffle partitions suffice.
+    """
+    loop = spark.newSession()
+    loop.conf.set("spark.sql.adaptive.enabled", "false")
+    loop.conf.set("spark.sql.shuffle.partitions", str(max(1, min(ranks, 32))))
+    return loop
 
-    def add(acc: Column, x: Column) -> Column:
-        g = F.element_at(gamma, x["rank"])
-        return acc + x["c"] + (x["n"] - x["c"]) * attractive_if_unclicked(alpha, g)
 
-    return state.withColumn("attrNumerator", F.lit(1.0) + F.aggregate("cells", F.lit(0.0), add))
+def _write_table(df: DataFrame, name: str) -> str:
+    """Writes `df` as Parquet under the shared checkpoint folder; returns the path."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
 
 
 def _gamma_frame(spark: SparkSession, gamma: dict[int, float]) -> DataFrame:
@@ -215,12 +241,13 @@ def fit(
     """
     iterations = check_iterations(iterations)
     spark = rows.sparkSession
-    cells = materialize(_cells(rows))
+    cells = spark.read.parquet(_write_table(_cells(rows), "em-cells"))
     stats = cells.groupBy("rank").agg(F.sum("n").alias("n"), F.sum("se").alias("se")).collect()
     exam = {int(r["rank"]): (1.0 + float(r["se"]), 2 + int(r["n"])) for r in stats}
     counts = {r: den for r, (_, den) in exam.items()}
     layout = _Nested()
-    state = materialize(layout.build(cells))
+    loop = _loop_session(spark, len(exam))
+    state = loop.read.parquet(_write_table(layout.build(cells), "em-state"))
     previous: DataFrame | None = None
     for k in range(2, iterations + 1):
         gamma = {r: num / den for r, (num, den) in exam.items()}
@@ -229,7 +256,7 @@ def fit(
             previous.unpersist()
             previous = None
         nxt = layout.advance(state, gamma)
-        if (k - 1) % checkpoint_every == 0 or k == iterations:
+        if (k - 1) % checkpoint_every == 0:
             nxt = materialize(nxt)
             if state.is_cached:
                 state.unpersist()
@@ -241,7 +268,10 @@ def fit(
         exam = {r: (1.0 + sums.get(r, 0.0), counts[r]) for r in counts}
     if previous is not None:
         previous.unpersist()
-    attractiveness = state.select(
+    final = spark.read.parquet(_write_table(state, "em-fitted"))
+    if state.is_cached:
+        state.unpersist()
+    attractiveness = final.select(
         "query",
         "resultId",
         "attrNumerator",

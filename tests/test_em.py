@@ -64,3 +64,15 @@ def test_retrain_matches_exact_warm_start(spark):
     assert math.isclose(got[(1, 10)][0], 3.486203827, abs_tol=1e-8)
     assert math.isclose(fit.exam[1][0], 4.680658963, abs_tol=1e-8)
     assert rows.count() == len(old) + len(new)
+
+
+def test_join_path_for_many_ranks_gives_the_same_fit(spark, monkeypatch):
+    monkeypatch.setattr(em, "MAX_LITERAL_RANKS", 0)
+    fit = train_pbm(sessions_df(spark, TRAINING), iterations=3)
+    attr, exam = exact_em(impressions_of(TRAINING), 3)
+    got = _attr(fit)
+    for k, (num, den) in attr.items():
+        assert got[k][1] == den
+        assert math.isclose(got[k][0], float(num), abs_tol=1e-9)
+    for r, (num, den) in exam.items():
+        assert math.isclose(fit.exam[r][0], float(num), abs_tol=1e-9)
