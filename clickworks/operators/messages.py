@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickworks import schemas
 from clickworks.functions import jsonvalues as jv
+from clickworks.operators.rows import keep_where
 
 
 _CLEAN_RESULTS = ("ARRAY<OBJECT<clicked: BOOLEAN, resultId: BIGINT>>", "ARRAY<VOID>")
@@ -88,13 +89,12 @@ def decode_sessions(messages: DataFrame, value: str = "value") -> DataFrame:
 def drop_malformed_events(messages: DataFrame, *keep: str, value: str = "value") -> DataFrame:
     """Only messages that decode completely, with their decoded fields.
 
-    Rows are kept by generating zero or one session per message, which Spark does
-    not rewrite into a second evaluation of the decode the way it pushes a filter.
+    Rows are kept with ``keep_where``, so the decode is evaluated once per message.
     """
     cols = [*keep, "msg_offset"] if "msg_offset" not in keep else list(keep)
     d = _decoded(messages, value, cols)
-    present = F.filter(F.array("_s"), lambda x: x.isNotNull())
-    return d.select(*cols, F.inline(present))
+    flagged = d.select(*cols, "_s.*", F.col("_s").isNotNull().alias("_ok"))
+    return keep_where(flagged, "_ok").drop("_ok")
 
 
 def clicked_ranks(sessions: DataFrame, *keep: str) -> DataFrame:

@@ -20,6 +20,7 @@ from clickworks.operators.impressions import assign_record_ids as _assign_record
 from clickworks.operators.impressions import explode_impressions as _explode_impressions
 from clickworks.operators.impressions import init_priors as _init_priors
 from clickworks.operators.impressions import usable_sessions
+from clickworks.operators.rows import keep_where
 from clickworks.plans import jobs
 from clickworks.runtime import scratch_path
 from clickworks.sources import models as model_store
@@ -225,7 +226,7 @@ def validate_feedback(spark, root):
 
 def stamp_feedback(spark, root):
     judged = feedback.validate_feedback(table(spark, root, "feedback_posts"))
-    return feedback.stamp_feedback(judged.where("accepted"))
+    return feedback.stamp_feedback(keep_where(judged, "accepted"))
 
 
 # Impressions and model -----------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from clickworks import schemas
 from clickworks.functions import jsonvalues as jv
+from clickworks.operators.rows import keep_where
 
 ROW_KEY = "_row_key"
 
@@ -95,8 +96,10 @@ def sessions_from_json_lines(lines: DataFrame, value: str = "value") -> tuple[Da
         timestamp.alias("timestamp"),
         results.alias("results"),
     )
-    sessions = decoded.where("_obj").select(*keep, "query", "timestamp", "results")
-    rejected = decoded.where(~F.col("_obj")).select(*keep, F.col(value), F.lit("not_a_json_object").alias("reason"))
+    sessions = keep_where(decoded, "_obj").select(*keep, "query", "timestamp", "results")
+    rejected = keep_where(decoded, "_obj", negate=True).select(
+        *keep, F.col(value), F.lit("not_a_json_object").alias("reason")
+    )
     return sessions, rejected
 
 

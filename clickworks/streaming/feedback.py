@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickworks.operators.feedback import SERVER_ZONE, validate_feedback, with_stamp
+from clickworks.operators.rows import keep_where
 from clickworks.streaming.common import with_trigger
 
 
@@ -33,8 +34,8 @@ def ingest_feedback(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Starts the publish and reject streams; returns both queries."""
     judged = judged_posts(posts, zone, allow_zero_query)
-    accepted = judged.where("accepted").select("post_id", "received_at", "value")
-    rejected = judged.where(~F.col("accepted")).select("post_id", "received_at", "body", "reason")
+    accepted = keep_where(judged, "accepted").select("post_id", "received_at", "value")
+    rejected = keep_where(judged, "accepted", negate=True).select("post_id", "received_at", "body", "reason")
     if kafka_options:
         out = accepted.select(F.lit(None).cast("binary").alias("key"), "value").writeStream.format("kafka").options(
             **kafka_options
