@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickworks.functions.ids import PAGE_SIZE, QUERY_ID_SPACE, candidate_page, query_id
 from clickworks.functions.scoring import click_probability
-from clickworks.operators.em import MAX_LITERAL_RANKS, rank_map
+from clickworks.operators.em import MAX_LITERAL_RANKS
 
 # Largest id space whose default pages are precomputed and broadcast.
 MAX_PRECOMPUTED_IDS = 1_000_000

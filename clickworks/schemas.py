@@ -1,7 +1,7 @@
 """Schemas shared by files, streams and tables.
 
-Column names are part of the file and database contract, so they are kept as they
-are stored (camelCase for model statistics).
+Column names are what files, topics and the serving database store, so they are
+kept as stored (camelCase for model statistics).
 """
 
 from __future__ import annotations
