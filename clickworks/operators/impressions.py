@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +37,31 @@ def explode_impressions(sessions: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _uuid_shaped(text: Column) -> Column:
+    h = F.md5(text)
+    return F.concat_ws(
+        "-",
+        F.substring(h, 1, 8),
+        F.substring(h, 9, 4),
+        F.substring(h, 13, 4),
+        F.substring(h, 17, 4),
+        F.substring(h, 21, 12),
+    )
+
+
 def record_id(sessions: DataFrame) -> Column:
     """An id per session row, shared by its impressions.
 
-    Rows read with a stable row key get a UUID-shaped digest of it, so the id survives
-    recomputation; other rows get a random UUID. Content is never hashed alone,
-    because identical sessions are separate observations.
+    Rows read with a stable row key get a UUID-shaped digest of it. Other rows get a
+    digest of a per-job salt and their position in the input, which a recomputed
+    task reproduces (unlike a random UUID) and which never repeats across jobs.
+    Content is never hashed alone, because identical sessions are separate
+    observations.
     """
     if ROW_KEY in sessions.columns:
-        h = F.md5(F.col(ROW_KEY))
-        return F.concat_ws(
-            "-",
-            F.substring(h, 1, 8),
-            F.substring(h, 9, 4),
-            F.substring(h, 13, 4),
-            F.substring(h, 17, 4),
-            F.substring(h, 21, 12),
-        )
-    return F.expr("uuid()")
+        return _uuid_shaped(F.col(ROW_KEY))
+    salt = uuid.uuid4().hex
+    return _uuid_shaped(F.concat(F.lit(salt + "#"), F.monotonically_increasing_id().cast("string")))
 
 
 def assign_record_ids(sessions: DataFrame) -> DataFrame:
