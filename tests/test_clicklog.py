@@ -17,6 +17,7 @@ LOG = [
     "1 13 C 10",
     "2 0 M 5",
 ]
+# Deliberately broken lines, made up for the test.
 ODD = [
     "3 0 Q 9 1 30 98x1 31",  # bad result id
     "3 1 C -123u",  # bad click id

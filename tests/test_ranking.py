@@ -38,6 +38,7 @@ def test_round4_matches_python_round(spark_session_for_hypothesis, xs):
 
 
 def _requests(spark, rows):
+    # Re-ranking requests made up for the test.
     return spark.createDataFrame(rows, "request_id bigint, text string, candidates array<bigint>")
 
 
