@@ -111,6 +111,14 @@ def clicks_by_rank(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy("rank").agg(F.count(F.lit(1)).alias("count"))
 
 
+def click_through_by_rank(impressions: DataFrame) -> DataFrame:
+    """Impressions, clicks and click-through rate per rank (partially aggregated)."""
+    return impressions.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.sum(F.when(F.col("clicked"), 1).otherwise(0)).cast("bigint").alias("clicks"),
+    ).withColumn("ctr", F.col("clicks") / F.col("impressions").cast("double"))
+
+
 def encode_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions as JSON payloads; nulls are written as JSON null."""
     payload = F.to_json(F.struct("timestamp", "query", "results"), {"ignoreNullFields": "false"})

@@ -126,6 +126,12 @@ def clicks_by_rank(spark, root):
     return messages.clicks_by_rank(messages.clicked_ranks(decoded))
 
 
+def click_through_by_rank(spark, root):
+    """Exposure-normalised clicks per position over the usable archived sessions."""
+    usable = usable_sessions(_sessions(spark, root))
+    return messages.click_through_by_rank(_explode_impressions(usable))
+
+
 def encode_sessions(spark, root):
     return messages.encode_sessions(_sessions(spark, root))
 
