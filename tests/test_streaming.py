@@ -67,3 +67,31 @@ def test_ingest_publishes_each_post_once_across_restarts(spark, sf_medium, tmp_d
     assert pub.count() == pub.select("post_id").distinct().count()
     assert pub.count() + rej.count() == source.count()
     assert rej.where("reason IS NULL").count() == 0
+
+
+def test_archive_rolls_files_and_pads_day_folders(spark, sf_medium, tmp_dir):
+    from clickworks.sources.topics import file_topic_for_table
+    from clickworks.streaming import archive
+
+    path = os.path.join(sf_medium, "session_messages.parquet")
+    topic = file_topic_for_table(spark, path, spark.read.parquet(path).schema)
+    out, ckpt = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "ckpt")
+    archive.stream_archive(topic.read_stream(spark), out, ckpt, trigger=None, records_per_file=100).awaitTermination()
+    files = []
+    for root, _, names in os.walk(out):
+        if "_spark_metadata" in root:
+            continue
+        for n in names:
+            if n.startswith("part-"):
+                files.append(os.path.join(root, n))
+    assert files
+    for f in files:
+        rel = os.path.relpath(f, out).split(os.sep)
+        assert rel[0].startswith("year=") and len(rel[0]) == 9
+        assert rel[1].startswith("month=") and len(rel[1]) == 8
+        assert rel[2].startswith("day=") and len(rel[2]) == 6
+        with open(f, encoding="utf-8") as fh:
+            assert sum(1 for _ in fh) <= 100
+    back = archive.read_archive(spark, out)
+    source = spark.read.parquet(path).where("value IS NOT NULL")
+    assert sorted(r.value for r in back.collect()) == sorted(r.value for r in source.collect())
