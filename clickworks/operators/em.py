@@ -44,7 +44,7 @@ from clickworks.functions.posteriors import (
     examined_if_unclicked,
     examined_if_unclicked_sql,
 )
-from clickworks.runtime import materialize, scratch_path
+from clickworks.runtime import materialize, write_table
 
 LIBRARY_ITERATIONS = 50
 JOB_ITERATIONS = 20
@@ -183,13 +183,6 @@ def _loop_session(spark: SparkSession, ranks: int) -> SparkSession:
     return loop
 
 
-def _write_table(df: DataFrame, name: str) -> str:
-    """Writes `df` as Parquet under the shared checkpoint folder; returns the path."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return path
-
-
 def _gamma_frame(spark: SparkSession, gamma: dict[int, float]) -> DataFrame:
     return spark.createDataFrame(
         [(int(r), float(g)) for r, g in gamma.items()], "rank bigint, gamma double"
@@ -236,13 +229,13 @@ def fit(
     """
     iterations = check_iterations(iterations)
     spark = rows.sparkSession
-    cells = spark.read.parquet(_write_table(_cells(rows), "em-cells"))
+    cells = materialize(_cells(rows))
     stats = cells.groupBy("rank").agg(F.sum("n").alias("n"), F.sum("se").alias("se")).collect()
     exam = {int(r["rank"]): (1.0 + float(r["se"]), 2 + int(r["n"])) for r in stats}
     counts = {r: den for r, (_, den) in exam.items()}
     layout = _Nested()
     loop = _loop_session(spark, len(exam))
-    state = loop.read.parquet(_write_table(layout.build(cells), "em-state"))
+    state = loop.read.parquet(write_table(layout.build(cells), "em-state"))
     previous: DataFrame | None = None
     for k in range(2, iterations + 1):
         gamma = {r: num / den for r, (num, den) in exam.items()}
@@ -263,7 +256,7 @@ def fit(
         exam = {r: (1.0 + sums.get(r, 0.0), counts[r]) for r in counts}
     if previous is not None:
         previous.unpersist()
-    final = spark.read.parquet(_write_table(state, "em-fitted"))
+    final = spark.read.parquet(write_table(state, "em-fitted"))
     if state.is_cached:
         state.unpersist()
     attractiveness = final.select(

@@ -15,7 +15,6 @@ from clickworks.operators.compaction import compact_sessions
 from clickworks.operators.model import DECAY, full_model, new_model_rows, retrain_pbm, train_pbm
 from clickworks.sources.models import conform_model, save_model
 from clickworks.sources.sessions import conform_sessions
-from clickworks.runtime import materialize
 
 
 def train_and_publish(
@@ -93,12 +92,14 @@ def compact_archive(
 def parse_click_log_job(
     lines: DataFrame, timestamp: str, sessions_path: str, bad_lines_path: str
 ) -> DataFrame:
-    """Parses a log, writes sessions (session schema) and the bad-line report."""
+    """Parses a log, writes sessions (with their query line id) and the bad-line report.
+
+    Returns the written sessions read back.
+    """
     sessions, bad = parse_click_log(lines, timestamp)
-    materialized = materialize(sessions)
-    materialized.select("query", "timestamp", "results").write.mode("errorifexists").parquet(sessions_path)
+    sessions.write.mode("errorifexists").parquet(sessions_path)
     bad.write.mode("errorifexists").parquet(bad_lines_path)
-    return materialized
+    return lines.sparkSession.read.parquet(sessions_path)
 
 
 def log_to_published_model(

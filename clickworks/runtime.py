@@ -37,10 +37,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the reliable checkpoint folder and return a DataFrame over it.
+    """Write `df` as a Parquet table in the shared checkpoint folder and read it back.
 
     Later plans start from the written files, so a lost executor recomputes nothing
-    before this point and the plan does not grow with iterations.
+    before this point and the plan does not grow with iterations. Unlike an eager
+    ``checkpoint()``, which runs one job to count and another that recomputes the
+    plan to write it, this computes the plan once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.sparkSession.read.parquet(write_table(df, "table"))
+
+
+def write_table(df: DataFrame, name: str) -> str:
+    """Writes `df` as a Parquet table at a fresh path in the shared checkpoint folder."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
