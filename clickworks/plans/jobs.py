@@ -92,14 +92,14 @@ def compact_archive(
 def parse_click_log_job(
     lines: DataFrame, timestamp: str, sessions_path: str, bad_lines_path: str
 ) -> DataFrame:
-    """Parses a log, writes sessions (with their query line id) and the bad-line report.
+    """Parses a log, writes sessions in the session schema and the bad-line report.
 
-    Returns the written sessions read back.
+    Returns the sessions keyed by the line id of their query line.
     """
     sessions, bad = parse_click_log(lines, timestamp)
-    sessions.write.mode("errorifexists").parquet(sessions_path)
+    sessions.select("query", "timestamp", "results").write.mode("errorifexists").parquet(sessions_path)
     bad.write.mode("errorifexists").parquet(bad_lines_path)
-    return lines.sparkSession.read.parquet(sessions_path)
+    return sessions
 
 
 def log_to_published_model(
