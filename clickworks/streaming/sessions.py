@@ -68,7 +68,8 @@ def stream_clicks_by_rank(
                 **kafka_options
             ).save()
         else:
-            write_batch(records, sink, batch_id)
+            # At most one record per rank: one file per batch instead of one per partition.
+            write_batch(records.coalesce(1), sink, batch_id)
 
     counts = running_clicks_by_rank(messages)
     writer = (
