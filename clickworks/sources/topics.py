@@ -15,26 +15,33 @@ from pyspark.sql import types as T
 
 @dataclass
 class FileTopic:
-    """A folder of Parquet files; `glob` limits the topic to matching file names."""
+    """A folder of topic files; `glob` limits the topic to matching file names.
+
+    `fmt` is "parquet" (columns as in `schema`), "json" (JSON lines bound to `schema`)
+    or "text" (one payload per line, read as a single ``value`` column).
+    """
 
     path: str
     schema: T.StructType
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    fmt: str = "parquet"
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).option("latestFirst", "false")
+    def _options(self, reader):
+        if self.fmt != "text":
+            reader = reader.schema(self.schema)
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
+        return reader.format(self.fmt)
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        reader = self._options(spark.readStream.option("latestFirst", "false"))
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.path)
+        return reader.load(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
-        return reader.parquet(self.path)
+        return self._options(spark.read).load(self.path)
 
 
 @dataclass
