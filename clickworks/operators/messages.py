@@ -87,11 +87,14 @@ def decode_sessions(messages: DataFrame, value: str = "value") -> DataFrame:
 
 
 def drop_malformed_events(messages: DataFrame, *keep: str, value: str = "value") -> DataFrame:
-    """Only messages that decode completely, with their decoded fields.
+    """Only messages that decode completely, with their decoded fields (and
+    ``msg_offset`` when the messages carry one).
 
     Rows are kept with ``keep_where``, so the decode is evaluated once per message.
     """
-    cols = [*keep, "msg_offset"] if "msg_offset" not in keep else list(keep)
+    cols = list(keep)
+    if "msg_offset" in messages.columns and "msg_offset" not in cols:
+        cols.append("msg_offset")
     d = _decoded(messages, value, cols)
     flagged = d.select(*cols, "_s.*", F.col("_s").isNotNull().alias("_ok"))
     return keep_where(flagged, "_ok").drop("_ok")

@@ -122,7 +122,7 @@ def clicked_ranks(spark, root):
 
 
 def clicks_by_rank(spark, root):
-    decoded = messages.drop_malformed_events(table(spark, root, "session_messages"))
+    decoded = messages.drop_malformed_events(table(spark, root, "session_messages").select("value"))
     return messages.clicks_by_rank(messages.clicked_ranks(decoded))
 
 

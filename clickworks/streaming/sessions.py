@@ -35,7 +35,7 @@ def stream_sessions(
 
 def running_clicks_by_rank(messages: DataFrame) -> DataFrame:
     """Streaming all-time clicks per rank of the decodable messages."""
-    return clicks_by_rank(clicked_ranks(drop_malformed_events(messages)))
+    return clicks_by_rank(clicked_ranks(drop_malformed_events(messages.select("value"))))
 
 
 def count_records(counts: DataFrame) -> DataFrame:
