@@ -22,9 +22,10 @@ The first iteration reads per-impression start values, which lets retraining
 warm-start old rows while new rows start at one half. The cells and the starting
 state are written as tables in the shared checkpoint folder; the iterations run in
 a child session (same executors and cache, adaptive execution off, few shuffle
-partitions) because every reduction yields one row per rank. Lineage is cut with
-reliable checkpoints every few iterations; in between the newest state is cached,
-so each iteration is a single small job whose plan is built from one SQL text.
+partitions) because every reduction yields one row per rank. Lineage is cut with a
+table written to that folder every few iterations; in between the newest state is
+cached, so each iteration is a single small job whose plan is built from one SQL
+text.
 """
 
 from __future__ import annotations
