@@ -74,16 +74,18 @@ def distinct_attractiveness(attr: DataFrame) -> DataFrame:
 
 
 class Examination:
-    """Published examination statistics held as two literal maps keyed by rank."""
+    """Published examination statistics, one row per rank.
+
+    Up to ``MAX_LITERAL_RANKS`` ranks (checked by reading one row more) they travel
+    to tasks as two literal maps; a larger table is joined on rank instead.
+    """
 
     def __init__(self, exam: DataFrame):
-        rows = exam.select(
+        self.table = exam.select(
             F.col("rank").cast("bigint").alias("rank"), "examNumerator", "examDenominator"
-        ).limit(MAX_LITERAL_RANKS + 1).collect()
-        if len(rows) > MAX_LITERAL_RANKS:
-            raise ValueError(
-                f"examination table has more than {MAX_LITERAL_RANKS} ranks; it must be one row per rank"
-            )
+        )
+        rows = self.table.limit(MAX_LITERAL_RANKS + 1).collect()
+        self.small = len(rows) <= MAX_LITERAL_RANKS
         self.numerators = {int(r["rank"]): r["examNumerator"] for r in rows if r["rank"] is not None}
         self.denominators = {int(r["rank"]): r["examDenominator"] for r in rows if r["rank"] is not None}
 
@@ -97,11 +99,17 @@ class Examination:
             F.array(*[F.lit(values[k]).cast(value_type) for k in keys]),
         )
 
-    def numerator(self, rank: Column) -> Column:
-        return F.element_at(self._map(self.numerators, "double"), rank)
-
-    def denominator(self, rank: Column) -> Column:
-        return F.element_at(self._map(self.denominators, "bigint"), rank)
+    def attach(self, df: DataFrame, rank: str = "rank") -> DataFrame:
+        """`df` with examNumerator and examDenominator of its `rank` (null when absent)."""
+        if self.small:
+            return df.withColumns(
+                {
+                    "examNumerator": F.element_at(self._map(self.numerators, "double"), F.col(rank)),
+                    "examDenominator": F.element_at(self._map(self.denominators, "bigint"), F.col(rank)),
+                }
+            )
+        right = self.table.withColumnRenamed("rank", "_exam_rank")
+        return df.join(right, F.col(rank) == F.col("_exam_rank"), "left").drop("_exam_rank")
 
 
 def lookup_attractiveness(numbered: DataFrame, attr: DataFrame) -> DataFrame:
@@ -114,12 +122,8 @@ def lookup_attractiveness(numbered: DataFrame, attr: DataFrame) -> DataFrame:
 def lookup_examination(numbered: DataFrame, exam: DataFrame | Examination) -> DataFrame:
     """Examination statistics of each candidate's original position (null if absent)."""
     ex = exam if isinstance(exam, Examination) else Examination(exam)
-    return numbered.select(
-        "request_id",
-        "rank",
-        "resultId",
-        ex.numerator(F.col("rank")).alias("examNumerator"),
-        ex.denominator(F.col("rank")).alias("examDenominator"),
+    return ex.attach(numbered.select("request_id", "rank", "resultId")).select(
+        "request_id", "rank", "resultId", "examNumerator", "examDenominator"
     )
 
 
@@ -127,16 +131,13 @@ def score_candidates(numbered: DataFrame, attr: DataFrame, exam: DataFrame | Exa
     """Candidates with their statistics and score (see ``click_probability``)."""
     ex = exam if isinstance(exam, Examination) else Examination(exam)
     with_attr = numbered.join(distinct_attractiveness(attr), ["query", "resultId"], "left")
-    return with_attr.select(
+    return ex.attach(with_attr).select(
         "request_id",
         "rank",
         "query",
         "resultId",
         click_probability(
-            F.col("attrNumerator"),
-            F.col("attrDenominator"),
-            ex.numerator(F.col("rank")),
-            ex.denominator(F.col("rank")),
+            F.col("attrNumerator"), F.col("attrDenominator"), F.col("examNumerator"), F.col("examDenominator")
         ).alias("score"),
     )
 

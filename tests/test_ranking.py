@@ -91,3 +91,15 @@ def test_lookups_keep_unseen_candidates(spark):
     scores = {r.rank: r.score for r in ranking.click_probabilities(numbered, attr, exam).collect()}
     assert scores == {1: 0.125, 2: 0.0, 3: 0.0}
     assert math.isclose(scores[1], 0.25 * 0.5)
+
+
+def test_examination_join_path_scores_the_same(spark, monkeypatch):
+    attr = spark.createDataFrame([(657, 657, 1.0, 4)], "query bigint, resultId bigint, attrNumerator double, attrDenominator bigint")
+    exam = spark.createDataFrame([(1, 2.0, 4)], "rank int, examNumerator double, examDenominator bigint")
+    numbered = ranking.number_candidates(_requests(spark, [(7, "scala", [657, 658, 657])]))
+    small = {r.rank: r.score for r in ranking.click_probabilities(numbered, attr, exam).collect()}
+    monkeypatch.setattr(ranking, "MAX_LITERAL_RANKS", 0)
+    joined = {r.rank: r.score for r in ranking.click_probabilities(numbered, attr, exam).collect()}
+    assert small == joined == {1: 0.125, 2: 0.0, 3: 0.0}
+    pages = ranking.rerank_queries(_requests(spark, [(7, "scala", [658, 657])]), attr, exam).collect()
+    assert pages[0].results == [657, 658]
