@@ -273,23 +273,34 @@ def fit(
 def model_rows(impressions: DataFrame, fitted: Fit) -> DataFrame:
     """The nine-column model: each impression with its pair's and rank's statistics.
 
-    Examination arrives as a literal map (one entry per rank); attractiveness by an
-    equi-join on (query, resultId), which adaptive execution splits when skewed.
+    Examination arrives as a literal map (one entry per rank) while its size allows,
+    else by a join on rank; attractiveness by an equi-join on (query, resultId),
+    which adaptive execution splits when skewed.
     """
-    num = rank_map({r: v[0] for r, v in fitted.exam.items()})
-    den = {r: float(v[1]) for r, v in fitted.exam.items()}
     attr = fitted.attractiveness.select("query", "resultId", "attrNumerator", "attrDenominator")
     joined = impressions.select("recordId", "query", "rank", "resultId", "clicked").join(
         attr, ["query", "resultId"], "left"
     )
-    return joined.select(
+    if len(fitted.exam) <= MAX_LITERAL_RANKS:
+        num = rank_map({r: v[0] for r, v in fitted.exam.items()})
+        den = rank_map({r: float(v[1]) for r, v in fitted.exam.items()})
+        with_exam = joined.withColumns(
+            {
+                "examNumerator": F.element_at(num, F.col("rank")),
+                "examDenominator": F.element_at(den, F.col("rank")).cast("bigint"),
+            }
+        )
+    else:
+        exam = fitted.examination.select("rank", "examNumerator", "examDenominator")
+        with_exam = joined.join(exam, "rank", "left")
+    return with_exam.select(
         "recordId",
         "query",
         "rank",
         "resultId",
         "attrNumerator",
         "attrDenominator",
-        F.element_at(num, F.col("rank")).alias("examNumerator"),
-        F.element_at(rank_map(den), F.col("rank")).cast("bigint").alias("examDenominator"),
+        "examNumerator",
+        "examDenominator",
         "clicked",
     )

@@ -53,3 +53,12 @@ def test_publishing_twice_leaves_one_copy(spark, tmp_dir):
     assert attr.count() == 5 and exam.count() == 3
     assert dict(exam.dtypes)["rank"] == "bigint"
     assert dict(spark.read.parquet(f"{tmp_dir}/e").dtypes)["rank"] == "int"
+
+
+def test_full_model_with_joined_examination(spark, monkeypatch):
+    from clickworks.operators import em
+
+    small = sorted(tuple(r)[1:] for r in _model(spark).collect())
+    monkeypatch.setattr(em, "MAX_LITERAL_RANKS", 0)
+    joined = sorted(tuple(r)[1:] for r in _model(spark).collect())
+    assert small == joined
