@@ -11,11 +11,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_INTEGER = r"^-?[0-9]+\z"
+_WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?\z"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the JSON text, or SQL NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the JSON text, or SQL NULL when it is not valid JSON.
+
+    The parser stops at the end of the first value. Text is one whole value only if it is
+    valid both as the sole element of an array and as the value of an object's member.
+    Objects that repeat a key are not accepted.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.try_variant_get(elements, "$[1]", "variant").isNull() & member.isNotNull()
+    return F.when(single, F.try_variant_get(elements, "$[0]", "variant"))
+
+
+def mark_numbers(text: Column) -> Column:
+    """Valid JSON text with each number as a marked string.
+
+    Readers that return JSON text rewrite numbers (1.50 becomes 1.5, long ones lose
+    digits) but leave strings alone. `unmark_numbers` restores the numbers as written.
+    """
+    # Every string or number is followed by its marks; control characters cannot occur in valid JSON.
+    string, number = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")', r"(-?[0-9][-+.0-9eE]*+)"
+    marked = F.regexp_replace(text, f"{string}|{number}", "$1\x01$2\x02")
+    return F.replace(
+        F.replace(F.replace(marked, F.lit("\x01\x02"), F.lit("")), F.lit("\x01"), F.lit('"\ue000')),
+        F.lit("\x02"), F.lit('\ue001"'),
+    )
+
+
+def unmark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, '"?\ue000([-+.0-9eE]+)\ue001"?', "$1")
 
 
 def kind(v: Column) -> Column:
@@ -61,8 +89,7 @@ def integral_number(v: Column) -> Column:
     as_long = _as_long(v)
     exact = F.when(t == "BIGINT", as_long)
     decimal = F.when(
-        t.startswith("DECIMAL")
-        & (F.try_variant_get(v, "$", "decimal(38,10)") == as_long.cast("decimal(38,10)")),
+        t.startswith("DECIMAL") & F.try_variant_get(v, "$", "string").rlike(_WHOLE_DECIMAL),
         as_long,
     )
     double = F.when(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickworks.functions import jsonvalues as jv
+from clickworks.functions.times import wall_time
 
 SERVER_ZONE = "+03:00"
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -53,8 +54,7 @@ def validate_feedback(posts: DataFrame, allow_zero_query: bool = False, body: st
 
 def local_time(instant: Column, zone: str = SERVER_ZONE) -> Column:
     """An instant shown as wall-clock text in `zone`, independent of the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
-    return F.date_format(wall, STAMP_FORMAT)
+    return F.date_format(wall_time(instant, zone), STAMP_FORMAT)
 
 
 def _json_key(k: Column) -> Column:
@@ -67,7 +67,8 @@ def with_stamp(df: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> Da
 
     Without a client timestamp the text is spliced: the stamp becomes the first key
     and the rest of the body is kept byte for byte. With one, the object is rebuilt
-    with timestamp first and the other keys in their original order.
+    with timestamp first and the other keys in their original order; numbers and nested
+    values keep their text.
     """
     cols = df.columns
     trimmed = F.regexp_replace(F.col(body), r"^[ \t\n\r]+|[ \t\n\r]+$", "")
@@ -83,15 +84,23 @@ def with_stamp(df: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> Da
         F.when(inner == "", F.lit("")).otherwise(F.concat(F.lit(","), inner)),
         F.lit("}"),
     )
-    keys = F.map_keys(F.from_json(text, "map<string,string>"))
+    texts = F.from_json(jv.mark_numbers(text), "map<string,string>")
     typed = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+
+    def member(k: Column) -> Column:
+        value = F.element_at(typed, k)
+        # Strings lose their quotes in `texts`; all else stands there as it was sent.
+        return F.when(jv.kind(value).isin("STRING", "VOID"), F.to_json(value)).otherwise(
+            jv.unmark_numbers(F.element_at(texts, k))
+        )
+
     others = F.transform(
-        F.filter(keys, lambda k: k != "timestamp"),
-        lambda k: F.concat(_json_key(k), F.lit(":"), F.to_json(F.element_at(typed, k))),
+        F.filter(F.map_keys(texts), lambda k: k != "timestamp"),
+        lambda k: F.concat(_json_key(k), F.lit(":"), member(k)),
     )
     rebuilt = F.concat(
         F.lit('{"timestamp":'),
-        F.to_json(ts),
+        member(F.lit("timestamp")),
         F.when(F.size(others) > 0, F.concat(F.lit(","), F.array_join(others, ","))).otherwise(F.lit("")),
         F.lit("}"),
     )

@@ -52,16 +52,14 @@ def _uuid_shaped(text: Column) -> Column:
 def record_id(sessions: DataFrame) -> Column:
     """An id per session row, shared by its impressions.
 
-    Rows read with a stable row key get a UUID-shaped digest of it. Other rows get a
-    digest of a per-job salt and their position in the input, which a recomputed
-    task reproduces (unlike a random UUID) and which never repeats across jobs.
+    The id is a UUID-shaped digest of a per-job salt and the row's stable key, or else
+    its position in the input. A recomputed task reproduces it (unlike a random UUID),
+    and it never repeats across jobs, even if they read the same archive.
     Content is never hashed alone, because identical sessions are separate
     observations.
     """
-    if ROW_KEY in sessions.columns:
-        return _uuid_shaped(F.col(ROW_KEY))
-    salt = uuid.uuid4().hex
-    return _uuid_shaped(F.concat(F.lit(salt + "#"), F.monotonically_increasing_id().cast("string")))
+    row = F.col(ROW_KEY) if ROW_KEY in sessions.columns else F.monotonically_increasing_id().cast("string")
+    return _uuid_shaped(F.concat(F.lit(uuid.uuid4().hex + "#"), row))
 
 
 def assign_record_ids(sessions: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def conform_sessions(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _number_text(text: Column, name: str) -> Column:
+    """The number in member `name` as it is written in the JSON text."""
+    return jv.unmark_numbers(F.from_json(jv.mark_numbers(text), f"{name} string")[name])
+
+
 def sessions_from_json_lines(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """Splits a table of JSON lines into (sessions, rejected lines).
 
@@ -74,7 +79,7 @@ def sessions_from_json_lines(lines: DataFrame, value: str = "value") -> tuple[Da
     ts_kind = jv.kind(F.col("_t"))
     numeric_ts = (ts_kind == "BIGINT") | ts_kind.startswith("DECIMAL") | (ts_kind == "DOUBLE")
     timestamp = F.coalesce(
-        jv.json_string(F.col("_t")), F.when(numeric_ts, F.get_json_object(F.col(value), "$.timestamp"))
+        jv.json_string(F.col("_t")), F.when(numeric_ts, _number_text(F.col(value), "timestamp"))
     )
 
     def element(e: Column) -> Column:

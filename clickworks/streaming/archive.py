@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickworks.functions.times import wall_time
 from clickworks.streaming.common import with_trigger
 
 RECORDS_PER_FILE = 1000
@@ -19,7 +20,7 @@ ARCHIVE_TRIGGER = "10 minutes"
 
 
 def day_parts(instant: Column, zone: str = "UTC") -> list[Column]:
-    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
+    wall = wall_time(instant, zone)
     return [
         F.date_format(wall, "yyyy").alias("year"),
         F.date_format(wall, "MM").alias("month"),

@@ -68,8 +68,9 @@ def stream_clicks_by_rank(
                 **kafka_options
             ).save()
         else:
-            # At most one record per rank: one file per batch instead of one per partition.
-            write_batch(records.coalesce(1), sink, batch_id)
+            # At most one record per rank, so one file per batch. The shuffle leaves the
+            # stateful stage before it parallel.
+            write_batch(records.repartition(1), sink, batch_id)
 
     counts = running_clicks_by_rank(messages)
     writer = (
