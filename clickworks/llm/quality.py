@@ -111,7 +111,8 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
                     held[lang] = [merged(lang)]
         for lang in held:
             codes, n = merged(lang)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "code": codes, "n": n})
+            if len(codes):
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "code": codes, "n": n})
 
     partial = docs.select("lang", "text").mapInArrow(count, "lang string, code int, n bigint")
     return partial.groupBy("lang", "code").agg(F.sum("n").alias("n"))
