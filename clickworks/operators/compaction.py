@@ -41,13 +41,16 @@ def _tie_breakers(df: DataFrame) -> list[Column]:
     return out
 
 
-def compact_sessions(sessions: DataFrame, n: int) -> DataFrame:
-    """The newest `n` rows of each query with their row number ``rn`` (int)."""
+def compact_sessions(sessions: DataFrame, n: int, ties: list[Column] | None = None) -> DataFrame:
+    """The newest `n` rows of each query with their row number ``rn`` (int).
+
+    `ties` orders rows with equal timestamps before the rest of their content does.
+    """
     n = int(n)
     if n < 1:
         raise ValueError(f"N must be at least 1, got {n}")
     base = sessions.drop("rn") if "rn" in sessions.columns else sessions
-    order = [F.col("timestamp").desc_nulls_last(), *_tie_breakers(base)]
+    order = [F.col("timestamp").desc_nulls_last(), *(ties or []), *_tie_breakers(base)]
     if n > GROUP_LIMIT_THRESHOLD:
         content = F.xxhash64(*[F.col(f"`{c}`") for c in base.columns if _orderable(base.schema[c].dataType)])
         bucketed = base.withColumn("_bucket", F.pmod(content, F.lit(SPLIT_BUCKETS)))

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickworks.operators import em
 from clickworks.operators.clicklog import parse_click_log
 from clickworks.operators.compaction import compact_sessions
 from clickworks.operators.model import DECAY, full_model, new_model_rows, retrain_pbm, train_pbm
 from clickworks.sources.models import conform_model, save_model
-from clickworks.sources.sessions import conform_sessions
+from clickworks.sources.sessions import conform_sessions, sessions_from_json_lines
 
 
 def train_and_publish(
@@ -61,10 +62,23 @@ def retrain_and_publish(
     return attr
 
 
-def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """An archive of sessions as stored (every column kept); an unreadable path is an error."""
+def read_archive(
+    spark: SparkSession, path: str, fmt: str = "parquet", bad_lines_path: str | None = None
+) -> DataFrame:
+    """An archive of sessions as stored (every column kept); an unreadable path is an error.
+
+    JSON lines are decoded to the session columns, without inferring a schema. `payload`
+    keeps the line with its other keys, and day folders stay columns. Lines that are not
+    JSON objects are left out and written to `bad_lines_path`, if given.
+    """
     try:
-        df = spark.read.json(path) if fmt == "json" else spark.read.parquet(path)
+        if fmt == "json":
+            lines = spark.read.text(path)
+            df, bad = sessions_from_json_lines(lines.withColumn("payload", F.col("value")))
+            if bad_lines_path is not None:
+                bad.drop("payload").write.mode("errorifexists").parquet(bad_lines_path)
+        else:
+            df = spark.read.parquet(path)
     except AnalysisException as exc:
         raise ValueError(f"cannot read session archive at {path!r}: {exc}") from exc
     return df
@@ -83,12 +97,39 @@ def write_compacted(compacted: DataFrame, path: str, fmt: str = "parquet") -> Da
 
 
 def compact_archive(
-    spark: SparkSession, path: str, n: int, out_path: str, in_format: str = "parquet", out_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    n: int,
+    out_path: str,
+    in_format: str = "parquet",
+    out_format: str = "parquet",
+    bad_lines_path: str | None = None,
 ) -> DataFrame:
-    archive = read_archive(spark, path, in_format)
+    """Writes the newest `n` sessions per query of an archive to a new location."""
+    archive = read_archive(spark, path, in_format, bad_lines_path)
     return write_compacted(compact_sessions(archive, n), out_path, out_format)
 
 
+def train_on_archive(
+    spark: SparkSession,
+    path: str,
+    n: int,
+    store,
+    compacted_path: str,
+    bad_lines_path: str,
+    iterations: int = em.JOB_ITERATIONS,
+) -> DataFrame:
+    """Compacts a JSON-lines archive, trains on what is kept and publishes both tables.
+
+    Sessions without a query are left out. Of sessions with equal timestamps, those with
+    the greater page are kept first. Returns the attractiveness table as published.
+    """
+    em.check_iterations(iterations)
+    archive = read_archive(spark, path, "json", bad_lines_path).where("query is not null")
+    newest = compact_sessions(archive, n, [F.col("results").desc_nulls_last()])
+    return train_and_publish(write_compacted(newest, compacted_path), store, iterations)
+
+
 def parse_click_log_job(
     lines: DataFrame, timestamp: str, sessions_path: str, bad_lines_path: str
 ) -> DataFrame:

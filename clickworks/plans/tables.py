@@ -11,10 +11,11 @@ attr_params, exam_params, rank_requests, rank_changelog, click_rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickworks.operators import clicklog, compaction, em, feedback, messages, model, ranking, synthetic
+from clickworks.functions import draws
+from clickworks.operators import clicklog, compaction, em, feedback, messages, model, ranking, report, synthetic
 from clickworks.operators.impressions import assign_record_ids as _assign_record_ids
 from clickworks.operators.impressions import explode_impressions as _explode_impressions
 from clickworks.operators.impressions import init_priors as _init_priors
@@ -32,6 +33,8 @@ from clickworks.sources.topics import file_topic_for_table
 from clickworks.streaming import archive, feedback as feedback_stream, rerank, sessions as session_stream
 
 COMPACT_N = 2
+ARCHIVE_N = 20
+REPORT_RESULTS = 10
 SEED = 20260202
 LOG_TIMESTAMP = "2026-03-02 00:00:00"
 SYNTHETIC_TIMESTAMP = "2026-03-02 00:00:00"
@@ -479,26 +482,48 @@ def synthesize_sessions(spark, root):
 
 
 def recover_position_bias(spark, root):
-    """Per rank: the rule's planted click rate, the observed rate and the fitted examination."""
-    rule = _first_valid_rule(spark, root, with_phrases=True)
+    """Examination per rank, fitted on synthetic traffic whose click rate falls evenly over the ranks.
+
+    Pages are shown in random order: were a query's results always at the same ranks,
+    nothing could tell their attractiveness from the ranks' examination. Both columns are
+    relative to the first rank, because the model fixes examination only up to a factor.
+    """
+    phrases = _first_valid_rule(spark, root, with_phrases=True)["queries_parts"]
+    clauses = [Row(probability=100.0 - 9 * rank, positions=[rank], count=1) for rank in range(1, 11)]
+    rule = Row(name="falling", queries_parts=phrases, click_probabilities=clauses)
     attr, exam = _params(spark, root)
     sessions = synthetic.synthesize_sessions(
         spark, rule, attr, exam, _traffic_size(spark, root), SEED, SYNTHETIC_TIMESTAMP
-    ).select("query", "timestamp", "results")
-    fitted = model.train_pbm(sessions, em.JOB_ITERATIONS)
-    observed = (
-        sessions.select(F.posexplode("results").alias("_pos", "_r"))
-        .groupBy((F.col("_pos") + 1).cast("bigint").alias("rank"))
-        .agg(F.avg(F.col("_r.clicked").cast("double")).alias("observed_rate"))
     )
-    planted = spark.createDataFrame(
-        [(r, synthetic.planted_click_rate(rule, r)) for r in sorted(fitted.exam)], "rank bigint, planted_rate double"
+    pages = draws.shuffled(F.col("results"), SEED, F.col("seq"), "page")
+    sessions = synthetic.apply_click_rules(sessions.withColumn("results", pages), rule, SEED, F.col("seq"))
+    gamma = model.train_pbm(sessions, em.LIBRARY_ITERATIONS).gamma()
+    planted = {rank: synthetic.planted_click_rate(rule, rank) for rank in gamma}
+    rows = [(rank, planted[rank] / planted[1], gamma[rank] / gamma[1]) for rank in sorted(gamma)]
+    return spark.createDataFrame(rows, "rank bigint, planted double, recovered double")
+
+
+def archive_and_train(spark, root):
+    """Session payloads, archived by day as JSON lines, compacted, trained on and published."""
+    topic = _topic(spark, root, "session_messages")
+    path, ckpt = scratch_path(spark, "archive"), scratch_path(spark, "archive-ckpt")
+    messages = topic.read_stream(spark).withColumn("value", archive.one_line(F.col("value")))
+    archive.stream_archive(messages, path, ckpt, trigger=None).awaitTermination()
+    published = jobs.train_on_archive(
+        spark, path, ARCHIVE_N, _store(spark, "archive-model"), scratch_path(spark, "compacted"), scratch_path(spark, "bad-lines")
     )
-    gamma = fitted.examination.select("rank", "examination")
-    top = max(fitted.gamma().values()) if fitted.exam else 1.0
-    return (
-        planted.join(observed, "rank", "left")
-        .join(gamma, "rank", "left")
-        .withColumn("relative_examination", F.col("examination") / F.lit(top))
-        .withColumn("rule", F.lit(rule["name"]))
+    return published.select("query", "resultId", "attrNumerator", "attrDenominator")
+
+
+def attractiveness_report(spark, root):
+    """Top results per query of the saved model retrained on the archive, for review before publishing."""
+    saved = model_store.load_model(spark, f"{root.rstrip('/')}/saved_model.parquet")
+    fitted, _ = model.retrain_pbm(saved, _sessions(spark, root), em.JOB_ITERATIONS)
+    return report.top_results(fitted.attractiveness, REPORT_RESULTS)
+
+
+def published_model_perplexity(spark, root):
+    """How well the published model predicts the clicks of the archived sessions at each rank."""
+    return report.perplexity_by_rank(
+        _sessions(spark, root), table(spark, root, "attr_params"), table(spark, root, "exam_params")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickworks.functions import jsonvalues as jv
 from clickworks.functions.times import wall_time
 from clickworks.streaming.common import with_trigger
 
@@ -28,6 +29,18 @@ def day_parts(instant: Column, zone: str = "UTC") -> list[Column]:
     ]
 
 
+def one_line(value: Column) -> Column:
+    """A payload without line breaks, so that it stays one line of a text archive.
+
+    In valid JSON a line break is white space between values and becomes a space. In other
+    text it becomes a vertical tab, which is no more valid.
+    """
+    plain = F.when(jv.parse(value).isNotNull(), F.translate(value, "\r\n", "  ")).otherwise(
+        F.translate(value, "\r\n", "\x0b\x0b")
+    )
+    return F.when(value.rlike("[\r\n]"), plain).otherwise(value)
+
+
 def stream_archive(
     messages: DataFrame,
     path: str,

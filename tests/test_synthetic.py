@@ -122,9 +122,7 @@ def test_position_bias_report_compares_planted_and_fitted(spark, data_root):
 
     from clickworks.plans import tables
 
-    out = {r.rank: r for r in tables.recover_position_bias(spark, os.path.join(data_root, "sf0.01")).collect()}
-    assert out
-    for r in out.values():
-        assert 0 < r.examination < 1 and 0 <= r.planted_rate <= 1
-        if r.observed_rate is not None:
-            assert abs(r.observed_rate - r.planted_rate) < 0.15
+    out = tables.recover_position_bias(spark, os.path.join(data_root, "sf0.1")).collect()
+    assert [r.rank for r in out] == list(range(1, 11))
+    for r in out:
+        assert abs(r.recovered - r.planted) < 0.08, r
