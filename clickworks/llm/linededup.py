@@ -54,24 +54,28 @@ def _shingles() -> Column:
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """For each class of shingles, its place when classes are ordered by how often they occur."""
-    counts = (
-        lines.select(F.explode(_shingles()).alias("shingle"))
-        .groupBy(F.col("shingle").bitwiseAND(F.lit(_CLASSES - 1)).alias("class")).count()
-    )
+    """For each class of shingles, its place when classes are ordered by how often they occur.
+
+    The place stands in the upper bits of a token, so that tokens sort by it. Shingles are
+    counted as rows of words, which Spark hashes in compiled code.
+    """
+    words = lines.select(F.split(F.trim("line"), " ").alias("words"))
+    starts = F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(0))
+    names = [f"word{k}" for k in range(SHINGLE_WORDS)]
+    shifted = words.select(*[F.slice("words", k + 1, starts).alias(name) for k, name in enumerate(names)])
+    shingle = shifted.select(F.inline(F.arrays_zip(*names))).select(F.xxhash64(*names).alias("shingle"))
+    counts = shingle.groupBy(F.col("shingle").bitwiseAND(F.lit(_CLASSES - 1)).alias("class")).count()
     found = {row["class"]: row["count"] for row in counts.collect()}
     order = sorted(range(_CLASSES), key=lambda c: (found.get(c, 0), c))
     places = [0] * _CLASSES
     for place, of_class in enumerate(order):
-        places[of_class] = place
+        places[of_class] = place << 50
     return F.split(F.lit(",".join(map(str, places))), ",").cast("array<bigint>")
 
 
 def _ordered_tokens(rarity: Column) -> Column:
     """The different shingles of a line as numbers that sort from rare to frequent, the same in every line."""
-    token = lambda s: F.shiftleft(F.get(rarity, s.bitwiseAND(F.lit(_CLASSES - 1)).cast("int")), 50).bitwiseOR(
-        F.shiftrightunsigned(s, 14)
-    )
+    token = lambda s: F.get(rarity, s.bitwiseAND(F.lit(_CLASSES - 1))).bitwiseOR(F.shiftrightunsigned(s, 14))
     return F.sort_array(F.array_distinct(F.transform(_shingles(), token)))
 
 
