@@ -3,8 +3,8 @@
 A line is the set of its word shingles, and two lines match if these sets have a Jaccard
 similarity of at least `similarity`. The join is exact: the shingles of a line are ordered
 by rarity, and similar lines must share one of the first few. Pairs that do are filtered
-by length and by where in this order they meet, and verified on all shingles. Everything
-is built from DataFrame expressions.
+by length, by where in this order they meet and by 64-bit summaries of their shingles, and
+verified on all shingles. Everything is built from DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -95,8 +95,18 @@ def _maybe_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     return found.where(F.col("_bits").bitwiseAND(bit(column)) != 0).drop("_word", "_bits")
 
 
+def _parities() -> Column:
+    """For each of 64 classes of tokens, a bit that tells whether the line has an odd number of them.
+
+    Sets that differ in d tokens have summaries that differ in at most d bits.
+    """
+    return F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, cast(token & 63 as int)))")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (key, other) whose shingle sets are similar enough."""
+    pairs = materialize(pairs)
+    sets = _maybe_in(sets, "key", pairs.select(F.explode(F.array("key", "other")).alias("member")))
     one = sets.select("key", F.col("tokens").alias("_a"))
     two = sets.select(F.col("key").alias("other"), F.col("tokens").alias("_b"))
     both = F.size(F.array_intersect("_a", "_b"))
@@ -113,10 +123,12 @@ def _near_copies(lines: DataFrame, similarity: float) -> DataFrame:
     size = F.size("tokens")
     # Sets that differ in one of fewer shingles than this are not similar enough.
     least = similarity / (1 - similarity) - 1e-9
-    prefix = _let(
-        tokens, lambda t: F.when(F.size(t) >= least, F.slice(t, 1, _prefix_length(F.size(t), similarity)))
+    prefix = F.when(size >= least, F.slice("tokens", 1, _prefix_length(size, similarity)))
+    entries = materialize(
+        lines.select("key", tokens.alias("tokens"))
+        .select("key", size.alias("size"), F.posexplode(prefix).alias("place", "token"))
+        .select("key", "size", (F.col("place") + 1).alias("at"), "token")
     )
-    entries = materialize(lines.select("key", F.explode(prefix).alias("token")))
     shared = materialize(
         entries.groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("token")
     )
@@ -126,15 +138,21 @@ def _near_copies(lines: DataFrame, similarity: float) -> DataFrame:
         _maybe_in(lines, "key", keys).join(keys, "key")
         .select("key", _place().alias("first"), tokens.alias("tokens"))
         .groupBy("key").agg(F.min("first").alias("first"), F.first("tokens").alias("tokens"))
+        .withColumn("parities", _parities())
     )
-    placed = materialize(
-        met.join(sets, "key").select("token", "key", "first", size.alias("size"), F.array_position("tokens", F.col("token")).alias("at"))
-    )
-    other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at")])
+    placed = materialize(met.join(sets.select("key", "first", "parities"), "key"))
+    other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at", "parities")])
     shorter, longer = F.least("size", "other_size"), F.greatest("size", "other_size")
     needed = F.ceil((F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-9)
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at")) + F.least("at", "other_at")
-    fits = (shorter >= similarity * longer - 1e-9) & (left >= needed) & (F.col("other_first") < F.col("first"))
+    unlike = F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities")))
+    most_unlike = (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-9
+    fits = (
+        (shorter >= similarity * longer - 1e-9)
+        & (left >= needed)
+        & (unlike <= most_unlike)
+        & (F.col("other_first") < F.col("first"))
+    )
 
     def matches(rows: DataFrame, others: DataFrame) -> DataFrame:
         pairs = rows.join(others, "token").where(fits).select("key", F.col("other_key").alias("other")).distinct()
@@ -142,7 +160,7 @@ def _near_copies(lines: DataFrame, similarity: float) -> DataFrame:
 
     # Most near copies match the earliest line that shares a shingle with them, so this one
     # is tried first; only lines that match none of these are compared with all others.
-    earliest = other.groupBy("token").agg(F.min(F.struct("other_first", "other_key", "other_size", "other_at")).alias("e"))
+    earliest = other.groupBy("token").agg(F.min(F.struct("other_first", "other_key", "other_size", "other_at", "other_parities")).alias("e"))
     matched = matches(placed, earliest.select("token", "e.*"))
     rest = matches(placed.join(matched, "key", "left_anti"), other)
     return sets.join(matched.union(rest), "key").select("first.*")
