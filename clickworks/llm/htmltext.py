@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame
 
 from clickworks.llm.tables import map_batches, texts_of
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]{0,20000}+"|'[^']{0,20000}+'|["'])*+)>|<[!?][^>]*+>""",
-    re.DOTALL,
-)
-_NAMED = re.compile(r"""(?:\b(?:class|id|role)\s*=\s*)(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)|<[!?][^>]*+>", re.DOTALL)
+#: The end of a tag, or an attribute's name with the quote that opens its value or the value itself.
+_ATTRIBUTE = re.compile(r"""[\s/]*+(?:(>)|([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:(["'])|([^\s>]*+)))?+)""")
 
 #: Elements whose content is code or data and never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "canvas", "object"}
@@ -49,6 +47,27 @@ UNLIKELY = re.compile(
 )
 
 
+def _read_tag(html: str, at: int) -> tuple[int, str]:
+    """Where the tag whose name ends at `at` ends, and its class, id and role; -1 if it never ends.
+
+    A quote that never closes is an ordinary character, so that its tag ends at the next ">".
+    """
+    named = []
+    while found := _ATTRIBUTE.match(html, at):
+        at = found.end()
+        if found[1]:
+            return at, " ".join(named)
+        value = found[4]
+        if found[3]:
+            close = html.find(found[3], at)
+            if close < 0:
+                return html.find(">", at) + 1 or -1, " ".join(named)
+            value, at = (at, close), close + 1
+        if value and found[2].lower() in ("class", "id", "role"):
+            named.append(value if found[4] else html[slice(*value)])
+    return -1, ""
+
+
 class _Element:
     __slots__ = ("tag", "parent", "score", "chars", "linked", "hidden", "order")
 
@@ -79,6 +98,7 @@ def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]
         open_tags[stack.pop().tag] -= 1
 
     last_tag = html.rfind(">") + 1
+    quotes = True
     while at < len(html):
         found = _TOKEN.search(html, at, last_tag) if at < last_tag else None
         stop = found.start() if found else len(html)
@@ -98,6 +118,11 @@ def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        end, named = _read_tag(html, at) if quotes else (-1, "")
+        if end < 0:
+            # No later tag ends outside quotes either, so from here on quotes do not count.
+            quotes, end = False, html.find(">", at) + 1
+        at = end
         if tag in BLOCKS:
             flush()
         if found[1]:
@@ -112,7 +137,7 @@ def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]
             # A paragraph also ends when formatting inside it was left open.
             while open_tags["p"]:
                 pop()
-        if tag in VOID or found[3].endswith("/") and tag not in BLOCKS:
+        if tag in VOID or html[at - 2] == "/" and tag not in BLOCKS:
             continue
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
@@ -120,9 +145,8 @@ def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]
             continue
         parent = stack[-1]
         hidden = parent.hidden or tag in FURNITURE or tag == "header" and not open_tags.get("article")
-        if not hidden and found[3] and tag not in ("html", "body", "article", "main"):
-            named = " ".join(a or b or c for a, b, c in _NAMED.findall(found[3]))
-            hidden = bool(named and UNLIKELY.search(named))
+        if not hidden and named and tag not in ("html", "body", "article", "main"):
+            hidden = bool(UNLIKELY.search(named))
         element = _Element(tag, parent, hidden, len(elements))
         stack.append(element)
         elements.append(element)

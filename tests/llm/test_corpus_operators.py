@@ -127,6 +127,15 @@ def test_main_text_of_a_page_without_an_article():
     assert [htmltext.main_text(x) for x in (None, "", "text only", "<p>hi", "a<b")] == ["", "", "text only", "hi", "a<b"]
 
 
+def test_text_after_long_and_odd_attributes_is_kept():
+    image = f"<img alt='>' src=\"data:image/png;base64,{'A' * 50_000}\">"
+    page = f'<div class="content"><p>Before the image, some text.</p>{image}<p>After it, more text.</p><p id="z">The end, at last.</p></div>'
+    assert htmltext.main_text(page) == "Before the image, some text.\nAfter it, more text.\nThe end, at last."
+    assert htmltext.main_text('<p>One, two.</p><p title="open>Three, four.</p>') == "One, two.\nThree, four."
+    assert htmltext.main_text("<p title=it's>One, two.</p><p>It's three.</p>") == "One, two.\nIt's three."
+    assert len(htmltext.main_text('<a x=">" y ' * 100_000)) > 100_000
+
+
 def test_archives_give_back_their_records(spark, tmp_dir):
     big = "é" * 900
     rows = [(1, "http://a/ü\n", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None)]
