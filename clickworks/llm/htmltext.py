@@ -2,7 +2,8 @@
 
 Paragraphs give points for length and commas to the elements around them, which are
 discounted by the share of their text that is in links. The best element and those of its
-siblings that read like it are kept. A page is read in one pass over its tags, with a stack
+siblings that read like it are kept. Elements marked as page furniture are left out, unless
+the page's text turns out to be inside them. A page is read in one pass over its tags, with a stack
 of open elements, so unclosed elements and very deep nesting are harmless.
 """
 
@@ -22,7 +23,7 @@ _ATTRIBUTE = re.compile(r"""[\s/]*+(?:(>)|([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:(["'
 
 #: Elements whose content is code or data and never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "canvas", "object"}
-#: Elements that are page furniture wherever they stand.
+#: Elements that are page furniture, unless they hold the page's text.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -46,6 +47,13 @@ UNLIKELY = re.compile(
     re.IGNORECASE,
 )
 
+#: Weight of the points of marked elements. Layout words also mark wrappers of whole pages
+#: ("has-sidebar"); what is named for other text, such as comments or ads, rarely holds the article.
+LAYOUT_WEIGHT, OTHER_TEXT_WEIGHT = 0.75, 0.1
+LAYOUT = re.compile(
+    r"(?:^|[\s_-])(?:breadcrumbs?|foot|footer|header|masthead|menu|nav\w*|search|sidebar|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE
+)
+
 
 def _read_tag(html: str, at: int) -> tuple[int, str]:
     """Where the tag whose name ends at `at` ends, and its class, id and role; -1 if it never ends.
@@ -69,30 +77,72 @@ def _read_tag(html: str, at: int) -> tuple[int, str]:
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "score", "chars", "linked", "hidden", "order")
+    __slots__ = ("tag", "parent", "score", "chars", "linked", "mark", "weight", "order")
 
-    def __init__(self, tag: str, parent: "_Element | None", hidden: bool, order: int):
-        self.tag, self.parent, self.hidden, self.order = tag, parent, hidden, order
+    def __init__(self, tag: str, parent: "_Element | None", weight: float, order: int):
+        """`weight` is under 1 for furniture; `mark` is the nearest such element, from this one upwards."""
+        self.tag, self.parent, self.weight, self.order = tag, parent, weight, order
+        self.mark = self if weight < 1 else parent and parent.mark
         self.score = self.chars = self.linked = 0.0
 
 
+def _weight(tag: str, named: str, in_article: bool) -> float:
+    """1, or less if the element's tag or names mark it as furniture."""
+    if tag in FURNITURE:
+        return LAYOUT_WEIGHT if tag == "form" else OTHER_TEXT_WEIGHT
+    if tag not in ("html", "body", "article", "main") and named and UNLIKELY.search(named):
+        return LAYOUT_WEIGHT if LAYOUT.search(named) else OTHER_TEXT_WEIGHT
+    return LAYOUT_WEIGHT if tag == "header" and not in_article else 1.0
+
+
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1.0, linked / len(text)))
+
+
+def _joined(pieces: list[tuple[_Element, str, bool]]) -> tuple[_Element, str, int] | None:
+    """Container, text and number of characters in links of a block; None if it has no text."""
+    text = " ".join(unescape("".join(piece for _, piece, _ in pieces)).split())
+    if not text:
+        return None
+    owner = pieces[0][0]
+    while owner.parent and owner.tag not in BLOCKS:
+        owner = owner.parent
+    return owner, text, sum(len(piece) for _, piece, in_link in pieces if in_link)
+
+
+def _visible(blocks: list[list[tuple[_Element, str, bool]]]) -> list[tuple[_Element, str, int]]:
+    """The blocks without what is in furniture.
+
+    Text is counted for the nearest marked element around it. If one of them has more
+    points than the text outside of all, it and the marked elements around it are no furniture.
+    """
+    points: dict[_Element | None, float] = {None: 0.0}
+    for pieces in blocks:
+        for mark in {top.mark: None for top, _, _ in pieces}:
+            found = _joined([p for p in pieces if p[0].mark is mark])
+            if found and (len(found[1]) >= 25 or found[0].tag == "p"):
+                points[mark] = points.get(mark, 0.0) + _points(*found[1:]) * (mark.weight if mark else 1)
+    shown = {None}
+    mark = max(points, key=points.get)
+    while mark:
+        shown.add(mark)
+        mark = mark.parent.mark
+    kept = ([p for p in pieces if p[0].mark in shown] for pieces in blocks)
+    return [found for pieces in kept if pieces and (found := _joined(pieces))]
+
+
 def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
     """Elements in page order, and the visible blocks: container, text and number of its characters in links."""
-    root = _Element("", None, False, 0)
+    root = _Element("", None, 1.0, 0)
     stack, elements, blocks = [root], [root], []
     open_tags: dict[str, int] = {}
-    parts: list[str] = []
-    linked = at = 0
-    owner = root
+    parts: list[tuple[_Element, str, bool]] = []
+    at = 0
 
     def flush() -> None:
-        nonlocal linked
         if parts:
-            text = " ".join(unescape("".join(parts)).split())
-            if text:
-                blocks.append((owner, text, linked))
+            blocks.append(parts.copy())
             parts.clear()
-        linked = 0
 
     def pop() -> None:
         open_tags[stack.pop().tag] -= 1
@@ -102,16 +152,8 @@ def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]
     while at < len(html):
         found = _TOKEN.search(html, at, last_tag) if at < last_tag else None
         stop = found.start() if found else len(html)
-        top = stack[-1]
-        if stop > at and not top.hidden:
-            piece = html[at:stop]
-            if not parts:
-                owner = top
-                while owner.parent and owner.tag not in BLOCKS:
-                    owner = owner.parent
-            parts.append(piece)
-            if open_tags.get("a"):
-                linked += len(piece)
+        if stop > at:
+            parts.append((stack[-1], html[at:stop], bool(open_tags.get("a"))))
         if not found:
             break
         at = found.end()
@@ -120,7 +162,7 @@ def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]
             continue
         end, named = _read_tag(html, at) if quotes else (-1, "")
         if end < 0:
-            # No later tag ends outside quotes either, so from here on quotes do not count.
+            # The tag never ends outside quotes: from here on they do not count, so that no text is read twice.
             quotes, end = False, html.find(">", at) + 1
         at = end
         if tag in BLOCKS:
@@ -143,16 +185,12 @@ def _blocks(html: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
             continue
-        parent = stack[-1]
-        hidden = parent.hidden or tag in FURNITURE or tag == "header" and not open_tags.get("article")
-        if not hidden and named and tag not in ("html", "body", "article", "main"):
-            hidden = bool(UNLIKELY.search(named))
-        element = _Element(tag, parent, hidden, len(elements))
+        element = _Element(tag, stack[-1], _weight(tag, named, bool(open_tags.get("article"))), len(elements))
         stack.append(element)
         elements.append(element)
         open_tags[tag] = open_tags.get(tag, 0) + 1
     flush()
-    return elements, blocks
+    return elements, _visible(blocks)
 
 
 def main_text(html: str | None) -> str:
@@ -165,11 +203,11 @@ def main_text(html: str | None) -> str:
         return ""
     for owner, text, linked in blocks:
         holder = owner.parent if owner.tag in ("p", "pre", "td", "li", "blockquote") and owner.parent else owner
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text, linked)
         if len(text) >= 25 or owner.tag == "p":
-            holder.score += points * (1 - min(1.0, linked / len(text)))
+            holder.score += points
             if holder.parent:
-                holder.parent.score += points / 2 * (1 - min(1.0, linked / len(text)))
+                holder.parent.score += points / 2
         owner.chars += len(text)
         owner.linked += min(linked, len(text))
     for element in reversed(elements):

@@ -136,6 +136,20 @@ def test_text_after_long_and_odd_attributes_is_kept():
     assert len(htmltext.main_text('<a x=">" y ' * 100_000)) > 100_000
 
 
+def test_article_inside_marked_wrappers_is_found():
+    article = "<h2>Title</h2><p>First, a long paragraph, with some commas, and words.</p><p>Second, also long, and with more, of the same.</p>"
+    text = "Title\nFirst, a long paragraph, with some commas, and words.\nSecond, also long, and with more, of the same."
+    extras = "<nav><p>Home, news, and sport, of today</p></nav><div class='comments'><p>Reader, says, hello, to, all, of, you, here.</p></div>"
+    for wrapped in (
+        f"<div class='content has-sidebar'>{article}{extras}</div>",
+        f"<form action='/'><div class='page'>{extras}<article>{article}</article></div></form>",
+        f"<form><div class='with-header'><main>{article}</main>{extras}</div></form><p>Copyright, us.</p>",
+    ):
+        assert htmltext.main_text(f"<html><body>{wrapped}</body></html>") == text
+    many = "<p>Reader, says, hello, to, all, of, you, here.</p>" * 5
+    assert htmltext.main_text(f"<div>{article}</div><div id='comments'>{many}</div>") == text
+
+
 def test_archives_give_back_their_records(spark, tmp_dir):
     big = "é" * 900
     rows = [(1, "http://a/ü\n", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None)]
