@@ -35,14 +35,21 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line. `version` tells rows apart that share an id but not a text."""
-    return docs.select(
-        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("n", "line")
-    ).withColumn("key", F.xxhash64("line"))
+    """One row per line with words, which are joined by single spaces.
+
+    `version` tells rows apart that share an id but not a text.
+    """
+    spaced = F.regexp_replace("text", r"[\t\x0B\f\r]+[ \t\x0B\f\r]*| [ \t\x0B\f\r]+", " ")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split(spaced, "\n")).alias("n", "line"))
+    return lines.withColumn("line", F.trim("line")).where("line <> ''").withColumn("key", F.xxhash64("line"))
+
+
+def _words() -> Column:
+    return F.split("line", " ")
 
 
 def _shingles() -> Column:
-    """Hashes of a line's word shingles; none if the line is shorter."""
+    """Hashes of a line's word shingles; none if the line is shorter, as it then matches only its exact copies."""
 
     def of_words(words: Column) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
@@ -50,7 +57,7 @@ def _shingles() -> Column:
             starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE_WORDS)])
         )
 
-    return _let(F.split(F.trim("line"), " "), of_words)
+    return _let(_words(), of_words)
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -59,7 +66,7 @@ def _rarity(lines: DataFrame) -> Column:
     The place stands in the upper bits of a token, so that tokens sort by it. Shingles are
     counted as rows of words, which Spark hashes in compiled code.
     """
-    words = lines.select(F.split(F.trim("line"), " ").alias("words"))
+    words = lines.select(_words().alias("words"))
     starts = F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(0))
     names = [f"word{k}" for k in range(SHINGLE_WORDS)]
     shifted = words.select(*[F.slice("words", k + 1, starts).alias(name) for k, name in enumerate(names)])
@@ -121,11 +128,13 @@ def _near_copies(lines: DataFrame, similarity: float) -> DataFrame:
     """The first places of lines that are similar, but not equal, to a line with an earlier place."""
     tokens = _ordered_tokens(_rarity(lines))
     size = F.size("tokens")
-    # Sets that differ in one of fewer shingles than this are not similar enough.
+    # Sets that differ in one of fewer shingles than this are not similar enough. Different lines
+    # have the same few shingles only if they repeat a cycle of words.
     least = similarity / (1 - similarity) - 1e-9
-    prefix = F.when(size >= least, F.slice("tokens", 1, _prefix_length(size, similarity)))
+    cyclic = F.size(F.array_distinct(_words())) <= size
+    prefix = F.when((size >= least) | cyclic, F.slice("tokens", 1, _prefix_length(size, similarity)))
     entries = materialize(
-        lines.select("key", tokens.alias("tokens"))
+        lines.select("key", "line", tokens.alias("tokens"))
         .select("key", size.alias("size"), F.posexplode(prefix).alias("place", "token"))
         .select("key", "size", (F.col("place") + 1).alias("at"), "token")
     )
@@ -167,10 +176,9 @@ def _near_copies(lines: DataFrame, similarity: float) -> DataFrame:
 
 
 def _exact_copies(lines: DataFrame) -> DataFrame:
-    """The places of lines that are equal to a line with an earlier place."""
+    """The places of lines that have the same words as a line with an earlier place."""
     key = ["key", "check"]
-    long = lines.where(F.size(F.split(F.trim("line"), " ")) >= SHINGLE_WORDS)
-    places = long.select("key", F.hash("line").alias("check"), *_PLACE)
+    places = lines.select("key", F.hash("line").alias("check"), *_PLACE)
     repeated = materialize(
         places.groupBy(*key).agg(F.min(_place()).alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     )
@@ -181,10 +189,11 @@ def _exact_copies(lines: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """`docs` without the lines that match an earlier line; all rows and columns stay.
 
-    Lines are ordered by doc_id, then by their place in the text. Lines of fewer than five
-    words are left alone. A document that loses all its lines keeps an empty text; a null
-    text stays null. Null ids come first, and rows that repeat both id and text count as
-    one document, so that both keep the same lines.
+    Lines are ordered by doc_id, then by their place in the text. Words are split at runs of
+    ASCII white space. A line of fewer than five words is a single shingle, so it matches only
+    lines of the same words; a line without words is left alone. A document that loses all its
+    lines keeps an empty text; a null text stays null. Null ids come first, and rows that
+    repeat both id and text count as one document, so that both keep the same lines.
     """
     lines = _lines(docs.where("text is not null"))
     removed = materialize(_exact_copies(lines)).union(_near_copies(lines, similarity))

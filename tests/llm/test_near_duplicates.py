@@ -92,12 +92,15 @@ def test_line_dedup_matches_all_pairs(spark):
                 line[draw.choice([0, -1, len(line) // 2])] = draw.choice(words)
             text.append(" ".join(line))
         rows.append((doc, "\n".join(text), doc, "x", "y"))
+    odd = ["short line", " short\tline\r", "one\ttwo\tthree\tfour\tfive\tsix", "one two  three four five six ", "\t", "", "同じ行がここにもある。"]
+    odd += ["- - - - -", "- - - - - -", "x y x y x y", "y x y x y x", "a\xa0b", "a b", "five words are in here", " five words are in here\r"]
+    rows += [(60 + i, "\n".join(draw.sample(odd, 9)), 0, "", "") for i in range(6)]
     seen, expected = [], {}
     for doc, text, *_ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            found = line.split(" ")
-            shingles = {tuple(found[i : i + 5]) for i in range(len(found) - 4)}
+            found = line.encode().split()
+            shingles = {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} - {()}
             if not any(shingles and len(shingles & s) >= 0.8 * len(shingles | s) for s in seen):
                 kept.append(line)
             seen.append(shingles)
