@@ -4,7 +4,8 @@ Spark counts the character 4-grams of all documents by language. From these coun
 language gets an interpolated modified Kneser-Ney model (Chen and Goodman, 1999), kept as
 sorted arrays of n-gram codes with their log-probabilities. Documents whose perplexity is
 far above or below what is usual in their language are rejected: text that is no language,
-and text that repeats itself.
+and text that repeats itself. Word pairs are counted too, so that real words in random
+order do not pass for prose.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickworks.llm import wordpairs
 from clickworks.llm.tables import map_batches, texts_of
 from clickworks.runtime import materialize
 
@@ -31,8 +33,8 @@ SYMBOLS = "#*$%&|<>"
 #: root of their characters. Letters are judged alone too: odd marks soon look usual to
 #: longer n-grams if many documents share them, but stay rare as letters.
 BAND_QUARTILES = 8.0
-LEAST_BAND = {"log_perplexity": 0.7, "letter_perplexity": 0.07}
-SHORT_TEXT = {"log_perplexity": 4.0, "letter_perplexity": 0.8}
+LEAST_BAND = {"log_perplexity": 0.7, "letter_perplexity": 0.07, "word_perplexity": 1.0}
+SHORT_TEXT = {"log_perplexity": 4.0, "letter_perplexity": 0.8, "word_perplexity": 20.0}
 _CHUNK = 4_000_000
 
 _BITS = 6
@@ -248,19 +250,48 @@ def _statistics(texts: list[str]) -> dict[str, list]:
     }
 
 
+def _word_perplexities(docs: DataFrame, models, characters: int) -> DataFrame:
+    """(key, word_perplexity) for the documents' different languages and texts."""
+    parts = max(wordpairs.LEAST_PARTS, characters // wordpairs.PART_CHARS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_keys = batch.column("key").to_numpy()
+            for lang, rows, texts in _by_language(batch):
+                keys = all_keys[rows]
+                codes, _ = symbols(texts)
+                if not len(codes):
+                    continue
+                chunk = int(np.bitwise_xor.reduce(keys * np.arange(1, 2 * len(keys), 2)))
+                made = list(wordpairs.packed_pairs(lang, texts, text_chances(models.value[lang], codes), parts))
+                for i, (part, pairs) in enumerate(made):
+                    columns = [[part], [chunk], [None if i else keys.tobytes()], [pairs]]
+                    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "chunk", "keys", "pairs"]
+                    )
+
+    keyed = docs.select(F.xxhash64(F.coalesce("lang", F.lit("")), "text").alias("key"), "lang", "text")
+    return wordpairs.word_perplexities(keyed.mapInArrow(pack, wordpairs.PACKED), parts)
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Text statistics and the verdict for every document.
 
     Returns doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    log_perplexity (null without text), base_failed and kept. A document fails the base
+    log_perplexity, letter_perplexity and word_perplexity (null without text), base_failed and kept. A document fails the base
     rules with under 20 words or with over 30 % of its words in repeated runs of eight.
     The others are kept if their perplexity lies within the band of their language, which
     is set by the median and quartiles over all its documents that pass the base rules.
+    For words only the upper end counts, as copies make the words of good texts likely.
     Null texts have no words; a null language is a language of its own; each row is judged
     alone, so repeated rows get the same verdict.
     """
     spark = docs.sparkSession
-    models = spark.sparkContext.broadcast(train_models(materialize(ngram_counts(docs))))
+    ngrams = materialize(ngram_counts(docs))
+    models = spark.sparkContext.broadcast(train_models(ngrams))
+    characters = ngrams.agg(F.sum("n")).first()[0] or 0
+    by_words = materialize(_word_perplexities(docs, models, characters))
 
     def run(batch: pa.RecordBatch) -> dict:
         made: dict[str, list] = defaultdict(lambda: [None] * len(batch))
@@ -275,13 +306,14 @@ def judge_documents(docs: DataFrame) -> DataFrame:
             for name, found in values.items():
                 for row, value in zip(rows, found):
                     made[name][row] = value
-        return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang")} | made
+        return {name: batch.column(name) for name in ("doc_id", "lang", "key")} | made
 
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chars")
-    schema = "doc_id bigint, lang string, log_perplexity double, letter_perplexity double, " + ", ".join(f"{c} bigint" for c in counts)
+    schema = "doc_id bigint, lang string, key bigint, log_perplexity double, letter_perplexity double, " + ", ".join(f"{c} bigint" for c in counts)
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT)
     judged = materialize(
-        map_batches(docs.select("doc_id", "lang", "text"), run, schema)
+        map_batches(docs.select("doc_id", "lang", "text", F.xxhash64(F.coalesce("lang", F.lit("")), "text").alias("key")), run, schema)
+        .join(by_words, "key", "left")
         .withColumn("base_failed", failed)
         .withColumn("_lang", F.coalesce("lang", F.lit("")))
     )
@@ -292,8 +324,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         low, middle, high = (F.col(f"_{name}")[i] for i in range(3))
         away = F.col(name) - middle
         spread = F.greatest(F.when(away > 0, high - middle).otherwise(middle - low) * BAND_QUARTILES, F.lit(least))
-        usual = usual & (F.abs(away) <= spread + SHORT_TEXT[name] / F.sqrt("n_chars"))
+        distance = away if name == "word_perplexity" else F.abs(away)
+        usual = usual & (distance <= spread + SHORT_TEXT[name] / F.sqrt("n_chars"))
     return judged.join(bands, "_lang", "left").select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity", "letter_perplexity",
-        "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"),
+        "word_perplexity", "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"),
     )

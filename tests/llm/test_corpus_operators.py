@@ -98,6 +98,25 @@ def test_quality_statistics_and_language_model(spark):
     assert all(got[i].kept for i in range(60)) and not any(got[i].kept for i in (60, 61, 90, 91)) and len(got) == 64
 
 
+def test_real_words_in_random_order_are_no_prose(spark):
+    draw = random.Random(12)
+    syllables = ["ri", "sto", "gar", "win", "pa", "ver", "ne", "den", "dow", "per"]
+    vocabulary = [a + b + c for a in syllables for b in syllables for c in syllables[:4]]
+    follows = {w: draw.sample(vocabulary, 3) for w in vocabulary}
+
+    def prose(n):
+        found = [draw.choice(vocabulary)]
+        while len(found) < n:
+            found.append(draw.choice(follows[found[-1]]))
+        return found
+
+    texts = [prose(300) for _ in range(200)]
+    mixed = [draw.sample(t, len(t)) for t in texts[:5]]
+    rows = [(i, "en", " ".join(t)) for i, t in enumerate(texts + mixed)]
+    got = {r.doc_id: r.kept for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id bigint, lang string, text string")).collect()}
+    assert sorted(i for i in got if not got[i]) == list(range(200, 205))
+
+
 def test_toxicity_is_learned_from_labels(spark):
     draw = random.Random(9)
     vocabulary = [f"{a}{b}" for a in ("ri", "sto", "gar", "win", "pa") for b in ("ver", "ne", "den", "dow", "per")]
