@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ PLACED = PIECES + ", sequence_id bigint, offset bigint"
 #: What the word vocabulary's tokenizer splits a lower-case text into before merging.
 _UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _WORDS_KEPT = 1_200_000
+#: The characters that stand for bytes in the vocabulary: printable ones for themselves, the others from 256 on. Spaces stay.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - _PRINTABLE)) if b != 32}
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -43,9 +47,12 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        #: The same merges without the steps that change nothing in normalized lower-case words.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -55,49 +62,64 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.encode("utf-8", "replace").lower().split() for text in texts]
         known = self.known
-        new = {w for found in words for w in found if w not in known}
+        found = set().union(*words)
+        new = found.difference(known)
         if len(known) + len(new) > _WORDS_KEPT:
             known.clear()
-            new = {w for found in words for w in found}
+            new = found
         self._learn(new)
         return [b"".join(map(known.__getitem__, found)) for found in words]
 
     def _learn(self, new: set[bytes]) -> None:
         """Adds new words. A mark after a last letter is a unit of its own, so `word` serves `word.` as well."""
-        known, marked, units = self.known, {}, {}
+        known, marked, units, letters = self.known, {}, {}, {}
         for word in new:
-            core = word.rstrip(b".,;:!?")
-            if core != word and core.decode()[-1:].lower().isalpha():
-                marked[word] = core
+            core = word
+            if not word.isalpha():
+                core = word.rstrip(b".,;:!?")
+                if core != word and (core[-1:].isalpha() or normalize("NFC", core.decode())[-1:].lower()[-1:].isalpha()):
+                    marked[word] = core
+                else:
+                    core = word
+                if core in known:
+                    continue
+            if core.isalpha():
+                letters[core] = core.decode()
+            elif core.isascii():
+                if any(s in core for s in self.special):
+                    known[core] = self._ids([core.decode()])[0].tobytes()
+                else:
+                    units[core] = len(_UNITS.findall(core.decode()))
             else:
-                core = word
-            if core not in known and core not in units:
-                text = core.decode()
-                if text.lower().isalpha():
-                    units[core] = 1
-                elif text.isascii() and not any(s in core for s in self.special):
-                    units[core] = len(_UNITS.findall(text))
+                text = normalize("NFC", core.decode())
+                if text.lower().isalpha() and "\u03a3" not in text:  # a capital sigma has two small forms
+                    letters[core] = text.lower().encode().decode("latin-1").translate(_BYTE_CHARS)
                 else:
-                    known[core] = self._ids([text])[0].tobytes()
-        cores = list(units)
-        groups = [cores[i : i + 100] for i in range(0, len(cores), 100)]
-        for group, ids in zip(groups, self._ids([b" ".join(g).decode() for g in groups]), strict=True):
-            stops = (4 * np.flatnonzero(self.ends[ids]) + 4)[np.cumsum([units[w] for w in group]) - 1].tolist()
-            start, data = 0, ids.tobytes()
-            for word, stop in zip(group, stops, strict=True):
-                known[word] = data[start:stop]
-                start = stop
+                    known[core] = self._ids([core.decode()])[0].tobytes()
+        self._keep(list(units), [w.decode() for w in units], np.array(list(units.values())), self.tokenizer)
+        self._keep(list(letters), list(letters.values()), np.ones(len(letters), int), self.merges)
         for word, core in marked.items():
             marks = word[len(core) :]
             if marks not in known:
                 known[marks] = self._ids([marks.decode()])[0].tobytes()
             known[word] = known[core] + known[marks]
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _keep(self, words: list[bytes], texts: list[str], units: np.ndarray, tokenizer) -> None:
+        """Encodes words of a known number of units together, and tells their ids apart by the marks at the ends of units."""
+        at = range(0, len(words), 100)
+        for i, ids in zip(at, self._ids([" ".join(texts[i : i + 100]) for i in at], tokenizer), strict=True):
+            stops = (4 * np.flatnonzero(self.ends[ids]) + 4)[np.cumsum(units[i : i + 100]) - 1].tolist()
+            start, data = 0, ids.tobytes()
+            for word, stop in zip(words[i : i + 100], stops, strict=True):
+                self.known[word] = data[start:stop]
+                start = stop
+
+    def _ids(self, texts: list[str], tokenizer=None) -> list[np.ndarray]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
 
 
-def _encoder(path: str) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
@@ -114,7 +136,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
 
     def cut(batch: pa.RecordBatch) -> dict:
         made: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
-        encoder, texts, ids = _encoder(tokenizer_path), texts_of(batch), batch.column("doc_id").to_pylist()
+        encoder, texts, ids = word_encoder(tokenizer_path), texts_of(batch), batch.column("doc_id").to_pylist()
         for first in range(0, len(texts), 1000):
             for doc_id, data in zip(ids[first:], encoder.encode(texts[first : first + 1000])):
                 data += end

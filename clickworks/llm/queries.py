@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworks.llm import htmltext, linededup, mixing, packing, quality, simhash, toxicity
+from clickworks.llm import htmltext, linededup, mixing, packing, quality, simhash, tokenfiles, toxicity
 from clickworks.llm.tables import read_table
 
 #: Weights of the sources of the mix, in the order of their names, repeated.
@@ -67,3 +67,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), word_tokenizer())
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to compact files; place, number and check sum of each document's ids as read back."""
+    docs = read_table(spark, sf_dir, "documents")
+    return tokenfiles.read_token_files(tokenfiles.write_token_files(docs, tokenfiles.token_folder(spark), word_tokenizer()))

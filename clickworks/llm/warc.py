@@ -44,7 +44,7 @@ class Member(NamedTuple):
     size: int
 
 
-def _opened(path: str):
+def opened(path: str):
     """The file system of a path or URI, and the path in it."""
     return pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
@@ -127,7 +127,7 @@ def write_packages(records: DataFrame, folder: str, captured_at: str = "2026-01-
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _opened(folder)
+        system, root = opened(folder)
         system.create_dir(root, recursive=True)
         rows = (row for batch in batches for start in range(0, len(batch), 500) for row in batch.slice(start, 500).to_pylist())
         row = next(rows, None)
@@ -152,7 +152,7 @@ def write_packages(records: DataFrame, folder: str, captured_at: str = "2026-01-
 
 def _runs(path: str) -> Iterator[tuple[int, int]]:
     """Places and sizes of runs of whole records; without an index, the whole archive is one run."""
-    system, name = _opened(path)
+    system, name = opened(path)
     with system.open_input_file(name) as file:
         members = stored_members(file, file.size())
         archive = next((m for m in members.values() if m.name.startswith("archive/")), None)
@@ -215,7 +215,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in batch.to_pylist():
-                system, name = _opened(run["path"])
+                system, name = opened(run["path"])
                 with system.open_input_file(name) as file:
                     data = _range(file, run["start"], run["size"])
                 rows: list[tuple] = []
