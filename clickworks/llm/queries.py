@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworks.llm import htmltext, linededup, mixing, packing, quality, simhash, tokenfiles, toxicity
+from clickworks.llm import htmltext, lexical, linededup, mixing, packing, quality, simhash, tokenfiles, toxicity
 from clickworks.llm.tables import read_table
 
 #: Weights of the sources of the mix, in the order of their names, repeated.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
+#: DuckDB SQL that states exactly what `ranked_search` returns.
+RANKED_SEARCH_SQL = files("clickworks.llm").joinpath("ranked_search.sql").read_text()
+
 
 def word_tokenizer() -> str:
     """The word-end BPE vocabulary in the folder that TOKENIZER_DIR names."""
@@ -73,3 +77,8 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes the token ids of all documents to compact files; place, number and check sum of each document's ids as read back."""
     docs = read_table(spark, sf_dir, "documents")
     return tokenfiles.read_token_files(tokenfiles.write_token_files(docs, tokenfiles.token_folder(spark), word_tokenizer()))
+
+
+def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return lexical.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
