@@ -8,7 +8,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworks.llm import htmltext, lexical, linededup, mixing, packing, quality, simhash, tokenfiles, toxicity
+from clickworks.llm import htmltext, lexical, linededup, mixing, packing, quality, simhash, tokenfiles, toxicity, whitening
 from clickworks.llm.tables import read_table
 
 #: Weights of the sources of the mix, in the order of their names, repeated.
@@ -82,3 +82,8 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that match each benchmark text best."""
     return lexical.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 16 whitened components of every usable embedding."""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings"))
