@@ -120,6 +120,20 @@ def _cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def _counted_cells(counts: DataFrame) -> DataFrame:
+    """Iteration 1 from counts of impressions that share their start values."""
+    alpha0 = F.col("attrNumerator") / F.col("attrDenominator").cast("double")
+    gamma0 = F.col("examNumerator") / F.col("examDenominator").cast("double")
+    clicks = F.col("clicks")
+    unclicked = F.col("impressions") - clicks
+    return counts.groupBy("query", "resultId", "rank").agg(
+        F.sum("impressions").alias("n"),
+        F.sum(clicks).alias("c"),
+        F.sum(clicks + unclicked * attractive_if_unclicked(alpha0, gamma0)).alias("sa"),
+        F.sum(clicks + unclicked * examined_if_unclicked(alpha0, gamma0)).alias("se"),
+    )
+
+
 class _Nested:
     """State with an array of (rank, n, c) cells per pair.
 
@@ -228,9 +242,18 @@ def fit(
     attrNumerator, attrDenominator, examNumerator, examDenominator of each impression.
     Jobs: one pass over the impressions, then one small aggregate per iteration.
     """
+    return _fit(_cells(rows), iterations, checkpoint_every, cache)
+
+
+def fit_counts(counts: DataFrame, iterations: int = LIBRARY_ITERATIONS) -> Fit:
+    """The same fit from counts: `impressions` and `clicks` per query, resultId, rank and start statistics."""
+    return _fit(_counted_cells(counts), iterations, CHECKPOINT_EVERY, cache=True)
+
+
+def _fit(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bool) -> Fit:
     iterations = check_iterations(iterations)
-    spark = rows.sparkSession
-    cells = materialize(_cells(rows))
+    spark = cells.sparkSession
+    cells = materialize(cells)
     stats = cells.groupBy("rank").agg(F.sum("n").alias("n"), F.sum("se").alias("se")).collect()
     exam = {int(r["rank"]): (1.0 + float(r["se"]), 2 + int(r["n"])) for r in stats}
     counts = {r: den for r, (_, den) in exam.items()}
@@ -270,6 +293,20 @@ def fit(
     return Fit(spark, attractiveness, exam)
 
 
+def with_examination(rows: DataFrame, fitted: Fit) -> DataFrame:
+    """Adds examNumerator and examDenominator of each row's rank."""
+    if len(fitted.exam) > MAX_LITERAL_RANKS:
+        return rows.join(fitted.examination.select("rank", "examNumerator", "examDenominator"), "rank", "left")
+    num = rank_map({r: v[0] for r, v in fitted.exam.items()})
+    den = rank_map({r: float(v[1]) for r, v in fitted.exam.items()})
+    return rows.withColumns(
+        {
+            "examNumerator": F.element_at(num, F.col("rank")),
+            "examDenominator": F.element_at(den, F.col("rank")).cast("bigint"),
+        }
+    )
+
+
 def model_rows(impressions: DataFrame, fitted: Fit) -> DataFrame:
     """The nine-column model: each impression with its pair's and rank's statistics.
 
@@ -281,18 +318,7 @@ def model_rows(impressions: DataFrame, fitted: Fit) -> DataFrame:
     joined = impressions.select("recordId", "query", "rank", "resultId", "clicked").join(
         attr, ["query", "resultId"], "left"
     )
-    if len(fitted.exam) <= MAX_LITERAL_RANKS:
-        num = rank_map({r: v[0] for r, v in fitted.exam.items()})
-        den = rank_map({r: float(v[1]) for r, v in fitted.exam.items()})
-        with_exam = joined.withColumns(
-            {
-                "examNumerator": F.element_at(num, F.col("rank")),
-                "examDenominator": F.element_at(den, F.col("rank")).cast("bigint"),
-            }
-        )
-    else:
-        exam = fitted.examination.select("rank", "examNumerator", "examDenominator")
-        with_exam = joined.join(exam, "rank", "left")
+    with_exam = with_examination(joined, fitted)
     return with_exam.select(
         "recordId",
         "query",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickworks import schemas
 from clickworks.functions.posteriors import attractiveness_posterior, examination_posterior
 from clickworks.operators import em
-from clickworks.operators.impressions import assign_record_ids, init_priors, usable_sessions
+from clickworks.operators.impressions import assign_record_ids, explode_impressions, init_priors, usable_sessions
 
 DECAY = 0.95
 
@@ -147,13 +147,6 @@ def m_step(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return attr, exam
 
 
-def training_rows(sessions: DataFrame) -> DataFrame:
-    """Impressions of usable sessions with starting statistics."""
-    return init_priors(
-        usable_sessions(sessions).select("query", F.posexplode("results").alias("_pos", "_r")).select(
-            "query",
-            (F.col("_pos") + 1).cast("bigint").alias("rank"),
-            F.col("_r.resultId").alias("resultId"),
-            F.col("_r.clicked").alias("clicked"),
-        )
-    )
+def training_rows(sessions: DataFrame, *keep: str) -> DataFrame:
+    """Impressions of usable sessions with starting statistics and the columns named in `keep`."""
+    return init_priors(explode_impressions(usable_sessions(sessions), *keep))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickworks.functions.scoring import round4
+from clickworks.operators import em
 from clickworks.operators.impressions import explode_impressions, usable_sessions
 
 START = 0.5
@@ -44,6 +45,20 @@ def perplexity_by_rank(sessions: DataFrame, attractiveness: DataFrame, examinati
     )
 
 
+def perplexity(counts: DataFrame, fitted: em.Fit) -> float:
+    """Perplexity of a fitted model's click predictions over `counts` (impressions and clicks per query, resultId and rank).
+
+    A pair or rank that the model lacks counts as one half.
+    """
+    attr = fitted.attractiveness.select("query", "resultId", "attractiveness")
+    shown = em.with_examination(counts.select("query", "resultId", "rank", "impressions", "clicks"), fitted)
+    gamma = F.col("examNumerator") / F.col("examDenominator").cast("double")
+    p = F.coalesce("attractiveness", F.lit(START)) * F.coalesce(gamma, F.lit(START))
+    bits = F.col("clicks") * F.log2("p") + (F.col("impressions") - F.col("clicks")) * F.log2(1 - F.col("p"))
+    joined = shown.join(attr, ["query", "resultId"], "left").withColumn("p", p)
+    return joined.agg(F.pow(F.lit(2.0), -F.sum(bits) / F.sum("impressions"))).first()[0]
+
+
 def top_results(attractiveness: DataFrame, n: int) -> DataFrame:
     """The `n` most attractive results of each query, with the impressions they were fitted on.
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from clickworks.operators import em
 from clickworks.operators.clicklog import parse_click_log
 from clickworks.operators.compaction import compact_sessions
+from clickworks.operators.history import retrain_counts
 from clickworks.operators.model import DECAY, full_model, new_model_rows, retrain_pbm, train_pbm
 from clickworks.sources.models import conform_model, save_model
 from clickworks.sources.sessions import conform_sessions, sessions_from_json_lines
+from clickworks.sources.versions import load_version, save_version
 
 
 def train_and_publish(
@@ -48,8 +50,8 @@ def retrain_and_publish(
 ) -> DataFrame:
     """Retrains a loaded model on new sessions, publishes both tables, optionally saves.
 
-    Saving to the path the model was loaded from is safe: the new model is staged in
-    the checkpoint folder before the old files are replaced.
+    Saving to the path the model was loaded from is safe: the old rows stay readable until
+    the new model is complete.
     """
     em.check_iterations(iterations)
     model = conform_model(model)
@@ -62,6 +64,27 @@ def retrain_and_publish(
     return attr
 
 
+def retrain_stored_history(
+    spark: SparkSession,
+    path: str,
+    sessions: DataFrame,
+    store,
+    iterations: int = em.JOB_ITERATIONS,
+    decay: float = DECAY,
+) -> DataFrame:
+    """Retrains from the counts stored at `path`, publishes both tables and stores the new history there.
+
+    Reads one row per result and rank ever shown, whatever the traffic was. Start the store
+    with ``save_version(count_impressions(model), path)``. Returns the attractiveness table as
+    published.
+    """
+    fitted, counts = retrain_counts(load_version(spark, path), conform_sessions(sessions), iterations, decay)
+    store.publish(fitted.attractiveness, fitted.examination)
+    save_version(counts, path)
+    attr, _ = store.read(spark)
+    return attr
+
+
 def read_archive(
     spark: SparkSession, path: str, fmt: str = "parquet", bad_lines_path: str | None = None
 ) -> DataFrame:

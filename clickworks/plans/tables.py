@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickworks.functions import draws
-from clickworks.operators import clicklog, compaction, em, feedback, messages, model, ranking, report, synthetic
+from clickworks.operators import clicklog, compaction, em, feedback, history, messages, model, ranking, replay, report, synthetic
 from clickworks.operators.impressions import assign_record_ids as _assign_record_ids
 from clickworks.operators.impressions import explode_impressions as _explode_impressions
 from clickworks.operators.impressions import init_priors as _init_priors
@@ -29,6 +29,7 @@ from clickworks.sources.sessions import ROW_KEY
 from clickworks.sources.sessions import conform_sessions as _conform_sessions
 from clickworks.sources.sessions import read_sessions_parquet as _read_sessions_parquet
 from clickworks.sources.sessions import sessions_from_json_lines
+from clickworks.sources.versions import save_version
 from clickworks.sources.topics import file_topic_for_table
 from clickworks.streaming import archive, feedback as feedback_stream, rerank, sessions as session_stream
 
@@ -305,6 +306,18 @@ def retrain_pbm(spark, root):
     return fitted.attractiveness
 
 
+def retrain_from_counts(spark, root):
+    """The saved model kept as counts, then retrained from them on the archived sessions and published."""
+    path = scratch_path(spark, "history")
+    save_version(history.count_impressions(load_model(spark, root)), path)
+    return jobs.retrain_stored_history(spark, path, _sessions(spark, root), _store(spark, "retrained-params"))
+
+
+def weekly_retraining(spark, root):
+    """How well each week's clicks would have been predicted with and without retraining every week."""
+    return replay.weekly_retraining(_sessions(spark, root))
+
+
 def train_and_publish(spark, root):
     return jobs.train_and_publish(
         _sessions(spark, root, row_key=True),

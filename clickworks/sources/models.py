@@ -1,4 +1,4 @@
-"""Saved models: the nine-column Parquet table, checked on load and swapped safely on save."""
+"""Saved models: the nine-column table, checked on load and replaced safely on save."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickworks import schemas
-from clickworks.runtime import materialize
+from clickworks.sources.versions import load_version, save_version
 
 
 def conform_model(df: DataFrame) -> DataFrame:
@@ -27,15 +27,13 @@ def conform_model(df: DataFrame) -> DataFrame:
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """Reads a saved model and checks its schema (SchemaMismatch when it does not fit)."""
-    return conform_model(spark.read.parquet(path))
+    return conform_model(load_version(spark, path))
 
 
 def save_model(model: DataFrame, path: str) -> None:
-    """Writes the model as Parquet, replacing the target.
+    """Writes the model as the new version of the target, which `load_model` reads from then on.
 
-    The rows are first written to the shared checkpoint folder, so the final write
-    never reads the files it replaces: saving over the path a model was loaded from
-    leaves the complete model there.
+    Saving over the path that the model was loaded from is safe, and a save that fails
+    midway leaves the former model in place.
     """
-    staged = materialize(conform_model(model))
-    staged.write.mode("overwrite").parquet(path)
+    save_version(conform_model(model), path)
