@@ -4,9 +4,9 @@ Lines are split on tabs after trailing tabs are removed. A line with a field exa
 ``Q`` is a query line (``SessionID TimePassed Q QueryID RegionID URL1 .. URLn``);
 otherwise one with a field exactly ``C`` is a click line (``SessionID TimePassed C
 URLID``). A click belongs to the latest earlier query line of the same file and
-session. That match is a running ``last(..., ignorenulls)`` over a window keyed by
-(file, session) and ordered by line, so it is exact whatever the file splits are and
-never gathers a log on one machine.
+session. That match runs within ranges of lines, and each range takes over the last query
+line of the ranges before it, so it is exact whatever the file splits are, and a session
+of any length is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickworks import schemas
+from clickworks.runtime import materialize
 
 DECIMAL_INTEGER = r"^-?[0-9]+\z"
+#: Lines of a file that are matched together; this bounds what one session puts into a task.
+RANGE_LINES = 100_000
 
 
 def _integer(text: Column) -> Column:
@@ -87,33 +90,58 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def attach_clicks(lines: DataFrame) -> DataFrame:
-    """Each usable click with the line id of the latest earlier query line it belongs to."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every query and click line with its session, its id (of the query or the clicked result) and a query line's results.
+
+    `reason` says what makes a line bad; it is null for good lines.
+    """
     typed = _typed_lines(lines).where(F.col("kind").isin("query", "click"))
-    keyed = typed.select(
+    fields, is_query = F.col("fields"), F.col("kind") == "query"
+    valid, number, results = _query_line_parts(fields)
+    missing, other = F.get(fields, 3).isNull(), number.isNull()
+    reason = (
+        F.when(is_query & missing, F.lit("missing_query_id"))
+        .when(is_query & other, F.lit("bad_query_id"))
+        .when(is_query & ~valid, F.lit("bad_result_id"))
+        .when(~is_query & missing, F.lit("missing_result_id"))
+        .when(~is_query & other, F.lit("bad_result_id"))
+    )
+    return typed.select(
         "line_id",
         "log_file",
         "kind",
-        F.get(F.col("fields"), 0).alias("session"),
-        F.when(F.col("kind") == "click", _integer(F.get(F.col("fields"), 3))).alias("resultId"),
-    )
-    w = (
-        Window.partitionBy("log_file", "session")
-        .orderBy("line_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        F.get(fields, 0).alias("session"),
+        number.alias("id"),
+        F.when(is_query & valid, results).alias("results"),
+        reason.alias("reason"),
     )
-    opened = keyed.withColumn(
-        "query_line_id",
-        F.last(F.when(F.col("kind") == "query", F.col("line_id")), ignorenulls=True).over(w),
-    )
-    return opened.where(
-        (F.col("kind") == "click") & F.col("resultId").isNotNull() & F.col("query_line_id").isNotNull()
-    ).select(F.col("line_id").alias("click_line_id"), "query_line_id", "resultId")
 
 
-def _pages(lines: DataFrame) -> DataFrame:
-    parsed = parse_query_lines(lines)
-    return parsed.where("valid").select("line_id", "query", "results")
+def match_clicks(parsed: DataFrame, range_lines: int = RANGE_LINES) -> DataFrame:
+    """Each good click of `parse_lines` with the line id of the latest earlier query line of its file and session."""
+    key = ["log_file", "session"]
+    keyed = parsed.select(*key, "line_id", "kind", "id", F.floor(F.col("line_id") / range_lines).alias("_range"))
+    query_line = F.when(F.col("kind") == "query", F.col("line_id"))
+    within = Window.partitionBy(*key, "_range").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = keyed.withColumn("_own", F.last(query_line, ignorenulls=True).over(within))
+    # One row for each session and range; only sessions that reach over several ranges have anything to take over.
+    before = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = keyed.groupBy(*key, "_range").agg(F.max(query_line).alias("_last"))
+    taken = lasts.select(*key, "_range", F.max("_last").over(before).alias("_before")).where("_before is not null")
+    clicks = opened.where("kind = 'click' and id is not null").join(taken, [*key, "_range"], "left")
+    return clicks.select(
+        F.col("line_id").alias("click_line_id"), F.coalesce("_own", "_before").alias("query_line_id"), F.col("id").alias("resultId")
+    ).where("query_line_id is not null")
+
+
+def attach_clicks(lines: DataFrame) -> DataFrame:
+    """Each usable click with the line id of the latest earlier query line it belongs to."""
+    return match_clicks(parse_lines(lines))
+
+
+def _pages(parsed: DataFrame) -> DataFrame:
+    good = parsed.where("kind = 'query' and reason is null")
+    return good.select("line_id", F.col("id").alias("query"), "results")
 
 
 def mark_pages(pages: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -150,31 +178,28 @@ def mark_pages(pages: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def _sessions(parsed: DataFrame) -> DataFrame:
+    return mark_pages(_pages(parsed), match_clicks(parsed))
+
+
 def mark_clicks(lines: DataFrame) -> DataFrame:
-    return mark_pages(_pages(lines), attach_clicks(lines)).select("line_id", "results")
+    return _sessions(parse_lines(lines)).select("line_id", "results")
+
+
+def _bad_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason is not null").select("line_id", "log_file", "kind", "reason")
 
 
 def click_log_bad_lines(lines: DataFrame) -> DataFrame:
     """Query lines with a missing or non-integer id and click lines without a usable id."""
-    typed = _typed_lines(lines).where(F.col("kind").isin("query", "click"))
-    fields = F.col("fields")
-    f3 = F.get(fields, 3)
-    ids_ok = F.forall(_tail(fields), lambda x: _integer(x).isNotNull())
-    reason = (
-        F.when((F.col("kind") == "query") & f3.isNull(), F.lit("missing_query_id"))
-        .when((F.col("kind") == "query") & _integer(f3).isNull(), F.lit("bad_query_id"))
-        .when((F.col("kind") == "query") & ~ids_ok, F.lit("bad_result_id"))
-        .when((F.col("kind") == "click") & f3.isNull(), F.lit("missing_result_id"))
-        .when((F.col("kind") == "click") & _integer(f3).isNull(), F.lit("bad_result_id"))
-    )
-    return typed.select("line_id", "log_file", "kind", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return _bad_lines(parse_lines(lines))
 
 
 def parse_click_log(lines: DataFrame, timestamp: str) -> tuple[DataFrame, DataFrame]:
-    """(sessions keyed by query line, bad lines). `timestamp` stamps every session."""
-    sessions = mark_pages(_pages(lines), attach_clicks(lines)).select(
-        "line_id", "query", F.lit(timestamp).cast("string").alias("timestamp"), "results"
-    )
-    return sessions, click_log_bad_lines(lines)
+    """(sessions keyed by query line, bad lines). `timestamp` stamps every session.
+
+    The log is read and parsed once, into a table that both results start from.
+    """
+    parsed = materialize(parse_lines(lines))
+    stamp = F.lit(timestamp).cast("string").alias("timestamp")
+    return _sessions(parsed).select("line_id", "query", stamp, "results"), _bad_lines(parsed)

@@ -15,9 +15,11 @@ from clickworks.operators.clicklog import parse_click_log
 from clickworks.operators.compaction import compact_sessions
 from clickworks.operators.history import retrain_counts
 from clickworks.operators.model import DECAY, full_model, new_model_rows, retrain_pbm, train_pbm
+from clickworks.runtime import materialize
 from clickworks.sources.models import conform_model, save_model
 from clickworks.sources.sessions import conform_sessions, sessions_from_json_lines
-from clickworks.sources.versions import load_version, save_version
+from clickworks.sources.versions import load_version, save_version, version_note
+from clickworks.streaming.archive import read_archive as read_day_folders
 
 
 def train_and_publish(
@@ -133,6 +135,29 @@ def compact_archive(
     return write_compacted(compact_sessions(archive, n), out_path, out_format)
 
 
+def compact_new_days(spark: SparkSession, archive_path: str, compacted_path: str, n: int, until: str) -> DataFrame:
+    """Merges the archive's day folders before `until` (yyyy-MM-dd) into the compacted sessions stored at `compacted_path`.
+
+    Reads only the folders since the last call and the newest `n` sessions per query so far;
+    the result is the same as compacting the whole archive at once. The day reached is stored
+    with the sessions, so a call that fails changes nothing and a repeated one adds nothing.
+    `until` should be a day whose folder is still being written, or an earlier one. Lines
+    that are not JSON objects or have no query are left out.
+    """
+    reached = version_note(spark, compacted_path)
+    day = F.make_date(*(F.col(part).cast("int") for part in ("year", "month", "day")))
+    lines = read_day_folders(spark, archive_path).where(day < F.lit(until).cast("date"))
+    if reached is not None:
+        lines = lines.where(day >= F.lit(reached).cast("date"))
+    merged, _ = sessions_from_json_lines(lines.withColumn("payload", F.col("value")))
+    merged = merged.where("query is not null")
+    if reached is not None:
+        merged = load_version(spark, compacted_path).drop("rn").unionByName(merged)
+    if reached is None or reached < until:
+        save_version(compact_sessions(merged, n), compacted_path, until)
+    return load_version(spark, compacted_path)
+
+
 def train_on_archive(
     spark: SparkSession,
     path: str,
@@ -161,6 +186,7 @@ def parse_click_log_job(
     Returns the sessions keyed by the line id of their query line.
     """
     sessions, bad = parse_click_log(lines, timestamp)
+    sessions = materialize(sessions)
     sessions.select("query", "timestamp", "results").write.mode("errorifexists").parquet(sessions_path)
     bad.write.mode("errorifexists").parquet(bad_lines_path)
     return sessions

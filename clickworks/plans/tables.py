@@ -29,7 +29,7 @@ from clickworks.sources.sessions import ROW_KEY
 from clickworks.sources.sessions import conform_sessions as _conform_sessions
 from clickworks.sources.sessions import read_sessions_parquet as _read_sessions_parquet
 from clickworks.sources.sessions import sessions_from_json_lines
-from clickworks.sources.versions import save_version
+from clickworks.sources.versions import load_version, save_version
 from clickworks.sources.topics import file_topic_for_table
 from clickworks.streaming import archive, feedback as feedback_stream, rerank, sessions as session_stream
 
@@ -395,6 +395,16 @@ def compact_archive(spark, root):
     )
 
 
+def compact_day_by_day(spark, root):
+    """Session payloads archived by day, then compacted as a scheduled job does: each new week merged into what was kept."""
+    path, compacted = _archived(spark, root), scratch_path(spark, "compacted-days")
+    day = F.make_date(*(F.col(part).cast("int") for part in ("year", "month", "day")))
+    next_week = F.date_add(F.date_trunc("week", day).cast("date"), 7).cast("string")
+    for row in archive.read_archive(spark, path).select(next_week.alias("until")).distinct().orderBy("until").collect():
+        jobs.compact_new_days(spark, path, compacted, COMPACT_N, row["until"])
+    return load_version(spark, compacted).select("query", "timestamp", "results", "rn")
+
+
 def compact_and_retrain(spark, root):
     saved = model_store.load_model(spark, f"{root.rstrip('/')}/saved_model.parquet")
     return jobs.compact_and_retrain(_sessions(spark, root), saved, COMPACT_N, _store(spark, "compacted-model"))
@@ -516,12 +526,18 @@ def recover_position_bias(spark, root):
     return spark.createDataFrame(rows, "rank bigint, planted double, recovered double")
 
 
-def archive_and_train(spark, root):
-    """Session payloads, archived by day as JSON lines, compacted, trained on and published."""
+def _archived(spark, root) -> str:
+    """The session topic as JSON lines in day folders."""
     topic = _topic(spark, root, "session_messages")
     path, ckpt = scratch_path(spark, "archive"), scratch_path(spark, "archive-ckpt")
     messages = topic.read_stream(spark).withColumn("value", archive.one_line(F.col("value")))
     archive.stream_archive(messages, path, ckpt, trigger=None).awaitTermination()
+    return path
+
+
+def archive_and_train(spark, root):
+    """Session payloads, archived by day as JSON lines, compacted, trained on and published."""
+    path = _archived(spark, root)
     published = jobs.train_on_archive(
         spark, path, ARCHIVE_N, _store(spark, "archive-model"), scratch_path(spark, "compacted"), scratch_path(spark, "bad-lines")
     )

@@ -11,35 +11,40 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 LIST = "versions"
 
 
-def _current(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    """Number and folder of the newest version; (0, None) without any."""
+def _current(spark: SparkSession, path: str) -> Row | None:
+    """Number, folder and note of the newest version, if there is any."""
     try:
-        versions = spark.read.schema("number bigint, folder string").parquet(f"{path.rstrip('/')}/{LIST}")
-        newest = versions.orderBy(F.desc("number"), "folder").first()
+        versions = spark.read.schema("number bigint, folder string, note string").parquet(f"{path.rstrip('/')}/{LIST}")
+        return versions.orderBy(F.desc("number"), "folder").first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        newest = None
-    return (newest["number"], newest["folder"]) if newest else (0, None)
+        return None
 
 
-def save_version(df: DataFrame, path: str) -> None:
-    """Writes `df` as the newest version of the table at `path`."""
+def save_version(df: DataFrame, path: str, note: str | None = None) -> None:
+    """Writes `df` as the newest version of the table at `path`; `note` is kept with it."""
     spark, root = df.sparkSession, path.rstrip("/")
     folder = f"rows-{uuid.uuid4().hex}"
     df.write.parquet(f"{root}/{folder}")
-    number = _current(spark, path)[0] + 1
-    entry = spark.range(1).select(F.lit(number).cast("bigint").alias("number"), F.lit(folder).alias("folder"))
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{LIST}")
+    former = _current(spark, path)
+    entry = {"number": F.lit(former["number"] + 1 if former else 1).cast("bigint"), "folder": F.lit(folder), "note": F.lit(note).cast("string")}
+    spark.range(1).withColumns(entry).drop("id").coalesce(1).write.mode("append").parquet(f"{root}/{LIST}")
+
+
+def version_note(spark: SparkSession, path: str) -> str | None:
+    """The note saved with the newest version."""
+    current = _current(spark, path)
+    return current and current["note"]
 
 
 def load_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of the table at `path`; a plain Parquet folder is read as it is."""
-    folder = _current(spark, path)[1]
-    return spark.read.parquet(path if folder is None else f"{path.rstrip('/')}/{folder}")
+    current = _current(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/{current['folder']}" if current else path)

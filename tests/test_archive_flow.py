@@ -30,3 +30,25 @@ def test_archive_and_report_queries(spark, data_root):
     top = tables.attractiveness_report(spark, root)
     assert top.where("position > 10 or impressions < 1 or attractiveness <= 0").count() == 0
     assert top.groupBy("query").max("position").count() == top.where("position = 1").count()
+
+
+def test_compacting_day_by_day_equals_compacting_at_once(spark, tmp_dir):
+    archive, kept = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "kept")
+
+    def add(day, sessions):
+        folder = os.path.join(archive, "year=2026", "month=02", f"day={day:02}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part.txt"), "w") as out:
+            for query, second in sessions:
+                out.write('{"query":%d,"timestamp":"2026-02-03 00:00:%02d","results":[]}\n' % (query, second))
+
+    add(3, [(1, 5), (1, 9), (2, 1), (1, 9)])
+    first = jobs.compact_new_days(spark, archive, kept, 2, "2026-02-04")
+    assert sorted((r.query, r.rn, r.timestamp[-1]) for r in first.collect()) == [(1, 1, "9"), (1, 2, "9"), (2, 1, "1")]
+    add(4, [(1, 7), (2, 8), (3, 3)])
+    add(5, [(2, 9), (1, 10)])
+    for _ in range(2):  # a repeated call adds nothing
+        jobs.compact_new_days(spark, archive, kept, 2, "2026-02-05")
+    daily = jobs.compact_new_days(spark, archive, kept, 2, "2026-02-06")
+    at_once = jobs.compact_new_days(spark, archive, os.path.join(tmp_dir, "whole"), 2, "2026-02-06")
+    assert sorted(map(str, daily.collect())) == sorted(map(str, at_once.collect())) and daily.count() == 5

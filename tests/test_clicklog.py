@@ -1,4 +1,5 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,23 @@ def test_files_read_the_same_at_any_split_size(spark, tmp_dir):
     lines = read_click_log_files(spark, path)
     ids = [r.line_id for r in lines.orderBy("line_id").collect()]
     assert ids == list(range(600))
+
+
+def test_a_session_over_several_line_ranges_keeps_its_clicks(spark):
+    draw = random.Random(9)
+    rows = [f"{draw.choice('sst')} 0 {draw.choice('QCCCCC')} {draw.randrange(40)} 1 {draw.randrange(40)}" for _ in range(300)]
+    rows += ["s 0 C 5"] * 60  # the last query line is several ranges before these
+    lines = _lines(spark, rows).union(_lines(spark, rows[100:], "b.tsv"))
+    want, opened = set(), {}
+    for file, some in (("a", rows), ("b", rows[100:])):
+        for i, row in enumerate(some):
+            session, _, kind, number = row.split()[:4]
+            if kind == "Q":
+                opened[file, session] = i
+            elif (file, session) in opened:
+                want.add((file, i, opened[file, session], int(number)))
+    parsed = clicklog.parse_lines(lines)
+    for size in (1, 7, 50, 1000):
+        got = clicklog.match_clicks(parsed, size).collect()
+        assert len(got) == len(want)
+        assert sorted(map(tuple, got)) == sorted(w[1:] for w in want)
