@@ -47,9 +47,19 @@ UNLIKELY = re.compile(
     re.IGNORECASE,
 )
 
-#: Weight of the points of marked elements. Layout words also mark wrappers of whole pages
-#: ("has-sidebar"); what is named for other text, such as comments or ads, rarely holds the article.
-LAYOUT_WEIGHT, OTHER_TEXT_WEIGHT = 0.75, 0.1
+#: Names that describe an article or a wrapper rather than say what it is, such as "category-social" or "has-sidebar".
+DESCRIBING = re.compile(r"(?<!\S)(?:category|tag|type|format|status|has|with|without|no)-\S+", re.IGNORECASE)
+#: Names of an article's own head.
+OWN_HEAD = re.compile(r"\S*header\S*", re.IGNORECASE)
+
+#: Weight of the points of marked elements. Layout words also mark wrappers of whole pages;
+#: what is named for other text rarely holds the article. Comments and adverts, however many,
+#: count only on pages that have no other text.
+LAYOUT_WEIGHT, OTHER_TEXT_WEIGHT, FOREIGN_TEXT_WEIGHT = 0.75, 0.1, 1e-9
+FOREIGN_TEXT = re.compile(
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|combx|comments?|disqus|outbrain|replies|reply|respond|shoutbox|sponsor\w*|taboola)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
 LAYOUT = re.compile(
     r"(?:^|[\s_-])(?:breadcrumbs?|foot|footer|header|masthead|menu|nav\w*|search|sidebar|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE
 )
@@ -81,8 +91,9 @@ class _Element:
 
     def __init__(self, tag: str, parent: "_Element | None", weight: float, order: int):
         """`weight` is under 1 for furniture; `mark` is the nearest such element, from this one upwards."""
-        self.tag, self.parent, self.weight, self.order = tag, parent, weight, order
+        self.tag, self.parent, self.order = tag, parent, order
         self.mark = self if weight < 1 else parent and parent.mark
+        self.weight = min(weight, parent.weight) if parent else weight
         self.score = self.chars = self.linked = 0.0
 
 
@@ -90,7 +101,12 @@ def _weight(tag: str, named: str, in_article: bool) -> float:
     """1, or less if the element's tag or names mark it as furniture."""
     if tag in FURNITURE:
         return LAYOUT_WEIGHT if tag == "form" else OTHER_TEXT_WEIGHT
+    named = DESCRIBING.sub("", named)
+    if in_article:
+        named = OWN_HEAD.sub("", named)
     if tag not in ("html", "body", "article", "main") and named and UNLIKELY.search(named):
+        if FOREIGN_TEXT.search(named):
+            return FOREIGN_TEXT_WEIGHT
         return LAYOUT_WEIGHT if LAYOUT.search(named) else OTHER_TEXT_WEIGHT
     return LAYOUT_WEIGHT if tag == "header" and not in_article else 1.0
 

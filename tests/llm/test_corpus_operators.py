@@ -169,6 +169,24 @@ def test_article_inside_marked_wrappers_is_found():
     assert htmltext.main_text(f"<div>{article}</div><div id='comments'>{many}</div>") == text
 
 
+@pytest.mark.parametrize("paragraphs", [2, 5, 10])
+def test_articles_with_many_comments_are_kept(paragraphs):
+    lines = [f"Paragraph {i} of the article, which is long enough, and has commas." for i in range(paragraphs)]
+    article = "".join(f"<p>{line}</p>" for line in lines)
+    comment = "<div class='comment'><div class='comment-header'>Ann</div><p>I read, all of it, twice. It was good, very good, I say.</p></div>"
+    for n in (1, 50, 200):
+        page = f"<div class='content'>{article}</div><div class='comments'>{comment * n}</div>"
+        assert htmltext.main_text(page).split("\n") == lines
+    marked = f"<div class='hentry post category-social'>{article}</div><p>Copyright, us.</p>"
+    assert htmltext.main_text(marked).split("\n")[:paragraphs] == lines
+    assert "twice" in htmltext.main_text(f"<div class='comments'>{comment}</div>")
+
+
+def test_an_article_keeps_the_title_in_its_own_header():
+    page = "<article><div class='entry-header'><h1>Title</h1></div><p>First, a long paragraph, with some commas.</p></article>"
+    assert htmltext.main_text(page) == "Title\nFirst, a long paragraph, with some commas."
+
+
 def test_archives_give_back_their_records(spark, tmp_dir):
     big = "é" * 900
     rows = [(1, "http://a/ü\n", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None)]
