@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,6 @@ from clickworks.runtime import materialize
 
 #: Labelled documents that the model is fitted on, at most; a seeded random choice.
 MOST_SAMPLED = 20_000
-#: Terms that become voters, at most, the most telling first.
-MOST_TERMS = 400
 LEAST_TOXIC_DOCS = 4
 LEAST_LIFT = 8.0
 #: How far a given label is believed.
@@ -72,7 +70,6 @@ def toxic_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
         .where(F.col("toxic") >= LEAST_TOXIC_DOCS)
         .where(in_toxic >= LEAST_LIFT * in_clean)
         .orderBy((F.log(in_toxic / in_clean) * F.sqrt("toxic")).desc(), "term")
-        .limit(MOST_TERMS)
     )
     return [row["term"] for row in telling.select("term").collect()]
 
@@ -96,7 +93,34 @@ class Voters:
         return found + [i for i, pattern in self.patterns if pattern(text, words)]
 
 
-def label_likelihoods(votes: np.ndarray, labels: np.ndarray, turns: int = 25) -> np.ndarray:
+class _Votes:
+    """Which voters (columns) vote on which rows, as positions of the votes."""
+
+    def __init__(self, votes: list[list[int]], voters: int):
+        self.shape = len(votes), voters
+        self.rows = np.repeat(np.arange(len(votes)), [len(v) for v in votes])
+        self.columns = np.array([i for v in votes for i in v], np.int64)
+
+    def by_voter(self, values: np.ndarray) -> np.ndarray:
+        """Sum of the rows' values for each voter."""
+        return np.bincount(self.columns, values[self.rows], self.shape[1])
+
+    def by_row(self, values: np.ndarray) -> np.ndarray:
+        """Sum of the voters' values for each row."""
+        return np.bincount(self.rows, values[self.columns], self.shape[0])
+
+    def together(self, at_once: int = 1000) -> np.ndarray:
+        """On how many rows each two voters both vote."""
+        found = np.zeros((self.shape[1], self.shape[1]))
+        for first in range(0, self.shape[0], at_once):
+            start, stop = np.searchsorted(self.rows, [first, first + at_once])
+            part = np.zeros((at_once, self.shape[1]), np.float32)
+            part[self.rows[start:stop] - first, self.columns[start:stop]] = 1
+            found += part.T @ part
+        return found
+
+
+def label_likelihoods(votes: _Votes, labels: np.ndarray, turns: int = 25) -> np.ndarray:
     """How likely each row is to be toxic, by a generative model of voters and given labels.
 
     Expectation-maximisation alternates between the likelihoods and each voter's rates of
@@ -105,28 +129,50 @@ def label_likelihoods(votes: np.ndarray, labels: np.ndarray, turns: int = 25) ->
     """
     likely = np.where(labels == 1, LABEL_TRUST, 1 - LABEL_TRUST)
     given = np.log(likely / (1 - likely))
+    together = votes.together()
     for _ in range(turns):
-        toxic, clean = likely.sum(), (1 - likely).sum()
-        rates = (likely @ votes + 0.1) / (toxic + 1), ((1 - likely) @ votes + 0.1) / (clean + 1)
-        left = votes - np.outer(likely, rates[0]) - np.outer(1 - likely, rates[1])
-        left /= np.sqrt((left**2).sum(0)) + 1e-9
-        share = 1 / np.maximum((np.clip(left.T @ left, 0, 1) ** 2).sum(0), 1)
+        classes = np.stack([likely, 1 - likely])
+        sums = np.stack([votes.by_voter(c) for c in classes])
+        rates = (sums + 0.1) / (classes.sum(1) + 1)[:, None]
+        # Products of what is left of the votes after the rates of the classes are taken off.
+        crossed = sums.T @ rates
+        left = together - crossed - crossed.T + rates.T @ (classes @ classes.T) @ rates
+        size = np.sqrt(np.maximum(left.diagonal(), 0)) + 1e-9
+        share = 1 / np.maximum((np.clip(left / np.outer(size, size), 0, 1) ** 2).sum(0), 1)
         present, absent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
-        odds = given + votes @ (share * (present - absent)) + (share * absent).sum()
+        odds = given + votes.by_row(share * (present - absent)) + (share * absent).sum()
         likely = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return likely
 
 
-def fit_linear(features: np.ndarray, likely: np.ndarray, ridge: float = 0.02, turns: int = 30) -> np.ndarray:
+def _solved(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray, turns: int = 300) -> np.ndarray:
+    """The x whose `product` is `wanted`, by conjugate gradients scaled with the diagonal."""
+    x, rest = np.zeros_like(wanted), wanted
+    way = scaled = rest / diagonal
+    size = rest @ scaled
+    for _ in range(turns):
+        if size < 1e-16:
+            break
+        moved = product(way)
+        step = size / (way @ moved)
+        x, rest = x + step * way, rest - step * moved
+        scaled = rest / diagonal
+        size, former = rest @ scaled, size
+        way = scaled + size / former * way
+    return x
+
+
+def fit_linear(votes: _Votes, likely: np.ndarray, ridge: float = 0.02, turns: int = 30) -> np.ndarray:
     """Weights of a logistic regression on likelihoods, by Newton's method; the last is the constant."""
-    x = np.hstack([features, np.ones((len(features), 1))])
-    weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+    weights, penalty = np.zeros(votes.shape[1] + 1), np.full(votes.shape[1] + 1, ridge)
     penalty[-1] = 1e-3
+    by_row = lambda w: votes.by_row(w[:-1]) + w[-1]
+    by_voter = lambda v: np.append(votes.by_voter(v), v.sum())
     for _ in range(turns):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (likely - chance) - penalty * weights
-        bend = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(bend, slope)
+        chance = 1 / (1 + np.exp(-np.clip(by_row(weights), -30, 30)))
+        bend = chance * (1 - chance)
+        slope = by_voter(likely - chance) - penalty * weights
+        step = _solved(lambda w: by_voter(bend * by_row(w)) + penalty * w, by_voter(bend) + penalty, slope)
         weights += step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
         if np.abs(step).max() < 1e-5:
             break
@@ -170,9 +216,7 @@ def train(docs: DataFrame, labels: DataFrame, most_sampled: int = MOST_SAMPLED)
 
     rows = map_batches(sample.select("toxic", "text"), vote, "toxic int, votes array<int>").collect()
     rows.sort(key=lambda r: (r["toxic"], sorted(r["votes"])))
-    votes = np.zeros((len(rows), len(terms) + len(PATTERNS)), np.float32)
-    for i, row in enumerate(rows):
-        votes[i, row["votes"]] = 1
+    votes = _Votes([row["votes"] for row in rows], len(terms) + len(PATTERNS))
     labels_given = np.array([row["toxic"] for row in rows])
     return ToxicityModel(terms, fit_linear(votes, label_likelihoods(votes, labels_given)))
 
