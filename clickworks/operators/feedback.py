@@ -68,7 +68,7 @@ def with_stamp(df: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> Da
     Without a client timestamp the text is spliced: the stamp becomes the first key
     and the rest of the body is kept byte for byte. With one, the object is rebuilt
     with timestamp first and the other keys in their original order; numbers and nested
-    values keep their text.
+    values keep their text. A null receive time becomes a null timestamp.
     """
     cols = df.columns
     trimmed = F.regexp_replace(F.col(body), r"^[ \t\n\r]+|[ \t\n\r]+$", "")
@@ -80,7 +80,7 @@ def with_stamp(df: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> Da
     inner = F.trim(F.substring(text, 2, F.length(text) - 2))
     spliced = F.concat(
         F.lit('{"timestamp":'),
-        F.to_json(F.array(stamp)).substr(2, 21),
+        F.coalesce(F.concat(F.lit('"'), stamp, F.lit('"')), F.lit("null")),
         F.when(inner == "", F.lit("")).otherwise(F.concat(F.lit(","), inner)),
         F.lit("}"),
     )

@@ -184,24 +184,16 @@ def stream_publish_counts(spark, root):
 
 def ingest_feedback(spark, root):
     topic = _topic(spark, root, "feedback_posts")
-    published, rejects = scratch_path(spark, "published"), scratch_path(spark, "rejects")
-    q1, q2 = feedback_stream.ingest_feedback(
-        topic.read_stream(spark), published, rejects, scratch_path(spark, "ingest-ckpt")
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return spark.read.parquet(published).select("post_id", "value")
+    judged = scratch_path(spark, "judged-posts")
+    feedback_stream.ingest_feedback(topic.read_stream(spark), judged, scratch_path(spark, "ingest-ckpt")).awaitTermination()
+    return feedback_stream.accepted_posts(spark, judged).select("post_id", "value")
 
 
 def feedback_to_rank_counts(spark, root):
     topic = _topic(spark, root, "feedback_posts")
-    published, rejects = scratch_path(spark, "published"), scratch_path(spark, "rejects")
-    q1, q2 = feedback_stream.ingest_feedback(
-        topic.read_stream(spark), published, rejects, scratch_path(spark, "ingest-ckpt")
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
-    stamped = spark.readStream.schema("post_id bigint, received_at timestamp, value string").parquet(published)
+    judged = scratch_path(spark, "judged-posts")
+    feedback_stream.ingest_feedback(topic.read_stream(spark), judged, scratch_path(spark, "ingest-ckpt")).awaitTermination()
+    stamped = feedback_stream.stream_accepted_posts(spark, judged)
     sink, ckpt = scratch_path(spark, "feedback-counts"), scratch_path(spark, "feedback-counts-ckpt")
     session_stream.stream_clicks_by_rank(
         stamped.withColumn("msg_offset", F.col("post_id")), sink, ckpt

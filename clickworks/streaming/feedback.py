@@ -1,52 +1,74 @@
-"""Feedback ingest: validate, stamp and publish posts, logging rejects.
+"""Feedback ingest: validate and stamp posts once, and keep accepted and rejected ones apart.
 
-Accepted payloads go to the session topic without a key; rejected posts go to a
-reject log with their reason. Both outputs are exactly-once file sinks (or a Kafka
-topic for accepted payloads), each with its own checkpoint, so a restart neither
-loses nor repeats a post.
+One stream judges each post a single time and files it under ``accepted=true`` or
+``accepted=false`` of one table. The table's writer logs every micro-batch when it is
+complete, so a restart neither loses nor repeats a post, for accepted and rejected posts
+alike, and streams that read the accepted posts see each of them once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickworks.operators.feedback import SERVER_ZONE, validate_feedback, with_stamp
-from clickworks.operators.rows import keep_where
 from clickworks.streaming.common import with_trigger
 
+JUDGED = "post_id bigint, received_at timestamp, value string, body string, reason string, accepted boolean"
+
 
 def judged_posts(posts: DataFrame, zone: str = SERVER_ZONE, allow_zero_query: bool = False) -> DataFrame:
+    """Every post with either the payload to publish (`value`) or its `body` and the `reason` for its rejection."""
     judged = with_stamp(validate_feedback(posts, allow_zero_query), zone)
-    return judged.withColumn("value", F.when(F.col("accepted"), F.col("value"))).drop("stamped", "timestamp")
+    accepted = F.col("accepted")
+    return judged.select(
+        "post_id",
+        "received_at",
+        F.when(accepted, F.col("value")).alias("value"),
+        F.when(~accepted, F.col("body")).alias("body"),
+        "reason",
+        "accepted",
+    )
 
 
 def ingest_feedback(
     posts: DataFrame,
-    published: str,
-    rejects: str,
+    path: str,
     checkpoint: str,
     trigger: str | None = None,
     zone: str = SERVER_ZONE,
     allow_zero_query: bool = False,
-    kafka_options: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Starts the publish and reject streams; returns both queries."""
-    judged = judged_posts(posts, zone, allow_zero_query)
-    accepted = keep_where(judged, "accepted").select("post_id", "received_at", "value")
-    rejected = keep_where(judged, "accepted", negate=True).select("post_id", "received_at", "body", "reason")
-    if kafka_options:
-        out = accepted.select(F.lit(None).cast("binary").alias("key"), "value").writeStream.format("kafka").options(
-            **kafka_options
-        )
-    else:
-        out = accepted.writeStream.format("parquet").option("path", published)
-    out = out.option("checkpointLocation", f"{checkpoint.rstrip('/')}/published").outputMode("append")
-    rej = (
-        rejected.writeStream.format("parquet")
-        .option("path", rejects)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rejects")
+) -> StreamingQuery:
+    """Starts the stream that files judged posts at `path`."""
+    writer = (
+        judged_posts(posts, zone, allow_zero_query)
+        .writeStream.format("parquet")
+        .partitionBy("accepted")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return with_trigger(out, trigger).start(), with_trigger(rej, trigger).start()
+    return with_trigger(writer, trigger).start()
+
+
+def accepted_posts(spark: SparkSession, path: str) -> DataFrame:
+    """(post_id, received_at, value) of the accepted posts so far."""
+    return spark.read.schema(JUDGED).parquet(path).where("accepted").select("post_id", "received_at", "value")
+
+
+def rejected_posts(spark: SparkSession, path: str) -> DataFrame:
+    """(post_id, received_at, body, reason) of the rejected posts so far."""
+    return spark.read.schema(JUDGED).parquet(path).where("not accepted").select("post_id", "received_at", "body", "reason")
+
+
+def stream_accepted_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The accepted posts as a stream: the session topic."""
+    return spark.readStream.schema(JUDGED).parquet(path).where("accepted").select("post_id", "received_at", "value")
+
+
+def publish_to_kafka(spark: SparkSession, path: str, options: dict[str, str], checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Starts the stream that sends accepted posts to a Kafka topic, without a key."""
+    messages = stream_accepted_posts(spark, path).select(F.lit(None).cast("binary").alias("key"), "value")
+    writer = messages.writeStream.format("kafka").options(**options).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()

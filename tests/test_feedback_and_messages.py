@@ -133,3 +133,9 @@ def test_json_lines_reader_is_lenient_and_reports(spark):
     assert got[1].results[0].clicked is None
     assert got[2].query is None and got[2].timestamp == "t" and got[2].results is None
     assert sorted(r.msg_offset for r in rejected.collect()) == [3, 4]
+
+
+def test_a_null_receive_time_gives_valid_json(spark):
+    posts = spark.createDataFrame([(1, None, '{"query":1,"results":[]}'), (2, None, '{"query":1,"timestamp":"t"}')], "post_id bigint, received_at timestamp, body string")
+    values = {r.post_id: (r.timestamp, json.loads(r.value)) for r in feedback.stamp_feedback(posts).collect()}
+    assert values == {1: (None, {"timestamp": None, "query": 1, "results": []}), 2: ("t", {"timestamp": "t", "query": 1})}

@@ -54,19 +54,23 @@ def test_ingest_publishes_each_post_once_across_restarts(spark, sf_medium, tmp_d
     parts = _split_topic(source, staging, 3)
     topic_dir = os.path.join(tmp_dir, "posts")
     os.makedirs(topic_dir)
-    published, rejects, ckpt = (os.path.join(tmp_dir, n) for n in ("published", "rejects", "ckpt"))
+    judged, ckpt = os.path.join(tmp_dir, "judged"), os.path.join(tmp_dir, "ckpt")
     topic = FileTopic(topic_dir, source.schema, max_files_per_trigger=1)
     for p in parts:
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), os.path.join(topic_dir, f"{os.path.basename(p)}-{f}"))
-        for q in feedback_stream.ingest_feedback(topic.read_stream(spark), published, rejects, ckpt):
-            q.awaitTermination()
-    pub = spark.read.parquet(published)
-    rej = spark.read.parquet(rejects)
+        feedback_stream.ingest_feedback(topic.read_stream(spark), judged, ckpt).awaitTermination()
+    pub = feedback_stream.accepted_posts(spark, judged)
+    rej = feedback_stream.rejected_posts(spark, judged)
     assert pub.count() == pub.select("post_id").distinct().count()
     assert pub.count() + rej.count() == source.count()
     assert rej.where("reason IS NULL").count() == 0
+    again = os.path.join(tmp_dir, "again")
+    feedback_stream.stream_accepted_posts(spark, judged).writeStream.format("parquet").option(
+        "checkpointLocation", os.path.join(tmp_dir, "again-ckpt")
+    ).trigger(availableNow=True).start(again).awaitTermination()
+    assert sorted(map(str, spark.read.parquet(again).collect())) == sorted(map(str, pub.collect()))
 
 
 def test_archive_rolls_files_and_pads_day_folders(spark, sf_medium, tmp_dir):
