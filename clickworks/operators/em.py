@@ -45,7 +45,7 @@ from clickworks.functions.posteriors import (
     examined_if_unclicked,
     examined_if_unclicked_sql,
 )
-from clickworks.runtime import materialize, write_table
+from clickworks.runtime import Intermediates, write_table
 
 LIBRARY_ITERATIONS = 50
 JOB_ITERATIONS = 20
@@ -252,14 +252,22 @@ def fit_counts(counts: DataFrame, iterations: int = LIBRARY_ITERATIONS) -> Fit:
 
 def _fit(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bool) -> Fit:
     iterations = check_iterations(iterations)
+    with Intermediates(cells.sparkSession) as tables:
+        return _iterate(cells, iterations, checkpoint_every, cache, tables)
+
+
+def _iterate(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bool, tables: Intermediates) -> Fit:
     spark = cells.sparkSession
-    cells = materialize(cells)
+    cells_path = tables.write(cells, "em-cells")
+    cells = spark.read.parquet(cells_path)
     stats = cells.groupBy("rank").agg(F.sum("n").alias("n"), F.sum("se").alias("se")).collect()
     exam = {int(r["rank"]): (1.0 + float(r["se"]), 2 + int(r["n"])) for r in stats}
     counts = {r: den for r, (_, den) in exam.items()}
     layout = _Nested()
     loop = _loop_session(spark, len(exam))
-    state = loop.read.parquet(write_table(layout.build(cells), "em-state"))
+    base = tables.write(layout.build(cells), "em-state")
+    tables.drop(cells_path)
+    state = loop.read.parquet(base)
     previous: DataFrame | None = None
     for k in range(2, iterations + 1):
         gamma = {r: num / den for r, (num, den) in exam.items()}
@@ -269,9 +277,14 @@ def _fit(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bool)
             previous = None
         nxt = layout.advance(state, gamma)
         if (k - 1) % checkpoint_every == 0:
-            nxt = materialize(nxt)
+            written = tables.write(nxt, "em-state")
             if state.is_cached:
                 state.unpersist()
+            # Cached states are recomputed from the newest table if an executor is lost,
+            # so the one before it can go only now.
+            tables.drop(base)
+            base = written
+            nxt = loop.read.parquet(base)
         elif cache:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
             if state.is_cached:

@@ -169,10 +169,29 @@ def rank_key(rank: Column) -> Column:
     return F.unhex(F.lpad(F.hex(rank.cast("bigint")), 16, "0"))
 
 
-def latest_rank_counts(changelog: DataFrame, offset: str = "msg_offset") -> DataFrame:
-    """Current totals: per rank the decodable record with the highest offset wins."""
+def _newest_per_rank(changelog: DataFrame, offset: str) -> DataFrame:
+    """Per rank the count of the decodable record with the highest offset; undecodable records share a null rank."""
     d = decode_rank_count(F.col("value"))
-    decoded = changelog.select(F.col(offset).alias("_offset"), d.alias("_d")).where(F.col("_d").isNotNull())
+    decoded = changelog.select(F.col(offset).alias("offset"), d.alias("_d"))
     return decoded.groupBy(F.col("_d.rank").alias("rank")).agg(
-        F.max_by(F.col("_d.count"), F.col("_offset")).alias("count")
+        F.max_by(F.col("_d.count"), F.col("offset")).alias("count"), F.max("offset").alias("offset")
+    )
+
+
+def latest_rank_counts(changelog: DataFrame, offset: str = "msg_offset") -> DataFrame:
+    """Current totals: per rank the decodable record with the highest offset wins."""
+    return _newest_per_rank(changelog, offset).where("rank is not null").select("rank", "count")
+
+
+def advance_rank_counts(snapshot: DataFrame | None, newer: DataFrame, offset: str = "msg_offset") -> DataFrame:
+    """Folds changelog records into a snapshot of the records before them: rank, count, offset.
+
+    The row with a null rank keeps the offset of the last undecodable record, so that the
+    greatest offset tells how far the changelog was read.
+    """
+    fresh = _newest_per_rank(newer, offset)
+    if snapshot is None:
+        return fresh
+    return snapshot.unionByName(fresh).groupBy("rank").agg(
+        F.max_by("count", "offset").alias("count"), F.max("offset").alias("offset")
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickworks.functions import draws
 from clickworks.functions.ids import PAGE_SIZE, QUERY_ID_SPACE, candidate_page, query_id
 from clickworks.functions.scoring import click_probability
 from clickworks.operators.em import MAX_LITERAL_RANKS
@@ -221,6 +222,16 @@ def rerank_queries(
     return custom.unionByName(empty).unionByName(answered)
 
 
+def explore_pages(pages: DataFrame, seed: int) -> DataFrame:
+    """Pages in random order for training traffic, beside the order they are ranked in.
+
+    Clicks on such pages tell how likely a position is examined, whatever is shown there. The
+    order depends only on the seed and the request id, so a recomputed task repeats it.
+    """
+    shown = draws.shuffled(F.col("results"), seed, F.col("request_id"), "exploration")
+    return pages.select("request_id", "query", F.col("results").alias("ranked"), shown.alias("results"))
+
+
 def ranked_pages_json(pages: DataFrame) -> DataFrame:
     """The client response of each page: a JSON object with query and results."""
     return pages.select("request_id", F.to_json(F.struct("query", "results")).alias("page"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickworks.functions.scoring import round4
 from clickworks.operators import em
 from clickworks.operators.impressions import explode_impressions, usable_sessions
+from clickworks.operators.ranking import Examination, score_candidates
 
 START = 0.5
 
@@ -72,3 +73,34 @@ def top_results(attractiveness: DataFrame, n: int) -> DataFrame:
     return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n).select(
         "query", "position", "resultId", "attractiveness", "impressions"
     )
+
+
+def rerank_click_gain(sessions: DataFrame, attr: DataFrame, exam: DataFrame) -> DataFrame:
+    """Clicks that each query's pages got, and an estimate of what they would get if re-ranked by the model.
+
+    A click on a result that moves from rank r to rank s counts examination(s) / examination(r)
+    times, which corrects for how likely the two positions are seen. Sessions with a rank whose
+    examination is unknown or zero are left out. Equal pages are counted first and ranked once.
+    """
+    examination = Examination(exam)
+    pages = usable_sessions(sessions).where(F.size("results") > 0).groupBy("query", "results").agg(F.count("*").alias("sessions"))
+    keyed = pages.select(F.sha2(F.to_json(F.struct("query", "results")), 256).alias("request_id"), "query", "results", "sessions")
+    shown = explode_impressions(keyed, "request_id", "sessions")
+    gamma = F.try_divide("examNumerator", F.col("examDenominator").cast("double"))
+    scores = score_candidates(shown.select("request_id", "rank", "query", "resultId"), attr, examination)
+    placed = examination.attach(shown).select("request_id", "sessions", "rank", "clicked", gamma.alias("gamma"))
+    entry = F.struct((-F.col("score")).alias("order"), "resultId", "rank", "gamma", "clicked")
+    ranked = (
+        scores.join(placed, ["request_id", "rank"])
+        .groupBy("request_id", "query", "sessions")
+        .agg(F.sort_array(F.collect_list(entry)).alias("new"), F.sort_array(F.collect_list(F.struct("rank", "gamma"))).alias("old"))
+        .where(F.forall("old", lambda x: F.coalesce(x["gamma"] > 0, F.lit(False))))
+    )
+    worth = F.transform("new", lambda x, i: F.when(x["clicked"], F.get("old", i)["gamma"] / x["gamma"]).otherwise(0.0))
+    clicked = F.size(F.filter("new", lambda x: x["clicked"]))
+    estimated = F.aggregate(worth, F.lit(0.0), lambda total, x: total + x)
+    return ranked.groupBy("query").agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum(F.col("sessions") * clicked).cast("bigint").alias("clicks"),
+        F.sum(F.col("sessions") * estimated).alias("estimatedClicks"),
+    )

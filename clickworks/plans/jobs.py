@@ -14,8 +14,10 @@ from clickworks.operators import em
 from clickworks.operators.clicklog import parse_click_log
 from clickworks.operators.compaction import compact_sessions
 from clickworks.operators.history import retrain_counts
+from clickworks.operators.messages import advance_rank_counts
 from clickworks.operators.model import DECAY, full_model, new_model_rows, retrain_pbm, train_pbm
-from clickworks.runtime import materialize
+from clickworks.operators.ranking import Examination, default_pages, request_query
+from clickworks.runtime import Intermediates, materialize
 from clickworks.sources.models import conform_model, save_model
 from clickworks.sources.sessions import conform_sessions, sessions_from_json_lines
 from clickworks.sources.versions import load_version, save_version, version_note
@@ -178,6 +180,58 @@ def train_on_archive(
     return train_and_publish(write_compacted(newest, compacted_path), store, iterations)
 
 
+def refresh_rank_counts(changelog: DataFrame, path: str, offset: str = "msg_offset") -> DataFrame:
+    """Current totals per rank, from the snapshot stored at `path` and the changelog records after it.
+
+    Stores the new snapshot there together with the offset it reaches, so the next call skips
+    what was read before, and a call that fails changes nothing.
+    """
+    spark = changelog.sparkSession
+    reached = version_note(spark, path)
+    before = None
+    if reached is not None:
+        before = load_version(spark, path)
+        changelog = changelog.where(F.col(offset) > F.lit(int(reached)))
+    with Intermediates(spark) as tables:
+        counts = spark.read.parquet(tables.write(advance_rank_counts(before, changelog, offset), "rank-counts"))
+        last = counts.agg(F.max("offset")).first()[0]
+        if reached is None or last > int(reached):
+            save_version(counts, path, None if last is None else str(last))
+    return load_version(spark, path).where("rank is not null").select("rank", "count")
+
+
+def preview_page_changes(
+    model: DataFrame,
+    sessions: DataFrame,
+    attr: DataFrame,
+    exam: DataFrame,
+    requests: DataFrame,
+    iterations: int = em.JOB_ITERATIONS,
+    decay: float = DECAY,
+) -> DataFrame:
+    """Default pages that would change if the retrained model were published, with the requests that would see it.
+
+    One row per query id whose page under the published parameters `attr` and `exam` differs
+    from the one under the retrained model: both pages, how many positions hold another
+    result, and the requests without own candidates. Publishes nothing.
+    """
+    fitted, _ = retrain_pbm(conform_model(model), conform_sessions(sessions), iterations, decay)
+    old = default_pages(requests, attr, Examination(exam)).withColumnRenamed("results", "oldResults")
+    new = default_pages(requests, fitted.attractiveness, Examination(fitted.examination))
+    changed = old.join(new.withColumnRenamed("results", "newResults"), "query").where("oldResults <> newResults")
+    asked = requests.where("candidates is null").groupBy(request_query(F.col("text")).alias("query")).agg(
+        F.count("*").alias("requests")
+    )
+    same = F.zip_with("oldResults", "newResults", lambda a, b: a == b)
+    return changed.join(asked, "query", "left").select(
+        "query",
+        "oldResults",
+        "newResults",
+        F.size(F.filter(same, lambda equal: ~equal)).alias("moved"),
+        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+    )
+
+
 def parse_click_log_job(
     lines: DataFrame, timestamp: str, sessions_path: str, bad_lines_path: str
 ) -> DataFrame:

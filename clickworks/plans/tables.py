@@ -24,7 +24,7 @@ from clickworks.operators.rows import keep_where
 from clickworks.plans import jobs
 from clickworks.runtime import scratch_path
 from clickworks.sources import models as model_store
-from clickworks.sources.params import FileParamStore
+from clickworks.sources.params import BucketedParamStore, FileParamStore
 from clickworks.sources.sessions import ROW_KEY
 from clickworks.sources.sessions import conform_sessions as _conform_sessions
 from clickworks.sources.sessions import read_sessions_parquet as _read_sessions_parquet
@@ -36,6 +36,7 @@ from clickworks.streaming import archive, feedback as feedback_stream, rerank, s
 COMPACT_N = 2
 ARCHIVE_N = 20
 REPORT_RESULTS = 10
+PARAM_BUCKETS = 8
 SEED = 20260202
 LOG_TIMESTAMP = "2026-03-02 00:00:00"
 SYNTHETIC_TIMESTAMP = "2026-03-02 00:00:00"
@@ -152,8 +153,19 @@ def latest_rank_counts(spark, root):
     return messages.latest_rank_counts(table(spark, root, "rank_changelog"))
 
 
+def rank_counts_from_snapshot(spark, root):
+    """Current totals as a scheduled job keeps them: the first half of the changelog makes a snapshot, the next run reads only the rest."""
+    changelog, path = table(spark, root, "rank_changelog"), scratch_path(spark, "rank-counts")
+    ends = changelog.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    if ends[0] is not None:
+        jobs.refresh_rank_counts(changelog.where(F.col("msg_offset") <= (ends[0] + ends[1]) // 2), path)
+    return jobs.refresh_rank_counts(changelog, path)
+
+
 def read_sessions_json(spark, root):
-    sessions, _ = sessions_from_json_lines(table(spark, root, "session_messages").select("msg_offset", "value"))
+    """Sessions of JSON lines; lines that are not JSON objects are written to their own table."""
+    sessions, bad = sessions_from_json_lines(table(spark, root, "session_messages").select("msg_offset", "value"))
+    bad.write.parquet(scratch_path(spark, "bad-session-lines"))
     return sessions
 
 
@@ -178,6 +190,14 @@ def stream_clicks_by_rank(spark, root):
     return session_stream.last_published_counts(spark, _run_counts(spark, root)).select("rank", "count")
 
 
+def stream_click_rate_by_hour(spark, root):
+    """Click rate per rank for every hour, kept by a stream, so that a broken page or a click robot shows up."""
+    topic = _topic(spark, root, "session_messages")
+    sink, ckpt = scratch_path(spark, "hourly-rates"), scratch_path(spark, "hourly-rates-ckpt")
+    session_stream.stream_click_rate_by_hour(topic.read_stream(spark), sink, ckpt).awaitTermination()
+    return session_stream.last_published_rates(spark, sink)
+
+
 def stream_publish_counts(spark, root):
     return session_stream.last_published_counts(spark, _run_counts(spark, root))
 
@@ -548,3 +568,31 @@ def published_model_perplexity(spark, root):
     return report.perplexity_by_rank(
         _sessions(spark, root), table(spark, root, "attr_params"), table(spark, root, "exam_params")
     )
+
+
+# Serving -------------------------------------------------------------------
+
+
+def rerank_from_buckets(spark, root):
+    """All requests re-ranked from a parameter store that joins without shuffling attractiveness."""
+    store = BucketedParamStore(scratch_path(spark, "bucketed-params"), PARAM_BUCKETS)
+    store.publish(table(spark, root, "attr_params"), table(spark, root, "exam_params"))
+    attr, exam = store.read(spark)
+    return ranking.rerank_queries(table(spark, root, "rank_requests"), attr, exam)
+
+
+def rerank_exploration(spark, root):
+    """Re-ranked pages in random order, for traffic that tells examination apart from attractiveness."""
+    attr, exam = _params(spark, root)
+    return ranking.explore_pages(ranking.rerank_queries(table(spark, root, "rank_requests"), attr, exam), SEED)
+
+
+def rerank_click_gain(spark, root):
+    """Clicks per query as archived, and as estimated for pages re-ranked by the published model."""
+    return report.rerank_click_gain(_sessions(spark, root), table(spark, root, "attr_params"), table(spark, root, "exam_params"))
+
+
+def page_changes(spark, root):
+    """Default pages that publishing the retrained model would change, with the requests that would see it."""
+    named = [table(spark, root, name) for name in ("attr_params", "exam_params", "rank_requests")]
+    return jobs.preview_page_changes(load_model(spark, root), _sessions(spark, root), *named)

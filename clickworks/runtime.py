@@ -52,3 +52,34 @@ def write_table(df: DataFrame, name: str) -> str:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return path
+
+
+class Intermediates:
+    """Tables that a job writes for its own use, each deleted after its last one.
+
+    Used as a context: ``drop`` deletes a table once no later step reads it, and leaving the
+    context deletes the rest. Results that outlive the job are written with `write_table`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> str:
+        """Writes `df` to a fresh path in the shared checkpoint folder; a failed write is deleted with the rest."""
+        path = scratch_path(self._spark, name)
+        self._paths.append(path)
+        df.write.parquet(path)
+        return path
+
+    def drop(self, path: str) -> None:
+        self._paths.remove(path)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def __enter__(self) -> Intermediates:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for path in list(self._paths):
+            self.drop(path)

@@ -1,8 +1,9 @@
 """Publishing and reading the parameter tables that serving reads.
 
-Two stores share one interface. ``JdbcParamStore`` writes to a database with
+Three stores share one interface. ``JdbcParamStore`` writes to a database with
 truncate-and-reload, keeping each table's definition. ``FileParamStore`` keeps each
-table as a Parquet folder replaced on publish. Both tables are computed and written
+table as a Parquet folder replaced on publish. ``BucketedParamStore`` also divides
+attractiveness into buckets, so that jobs join it without shuffling it. Both tables are computed and written
 to the checkpoint folder before either is published, so a publish never mixes two
 computations; the gap between the two loads remains (a reader may briefly see new
 attractiveness with old examination).
@@ -15,7 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworks.runtime import materialize
+from clickworks.runtime import Intermediates
+from clickworks.sources.versions import load_buckets, load_version, save_buckets, save_version
 
 
 def attractiveness_table(attr: DataFrame) -> DataFrame:
@@ -40,6 +42,15 @@ def widen_examination(exam: DataFrame) -> DataFrame:
     return exam.select(F.col("rank").cast("bigint"), "examNumerator", "examDenominator")
 
 
+def _computed(attr: DataFrame, exam: DataFrame, tables: Intermediates) -> tuple[DataFrame, DataFrame]:
+    """Both tables as published, computed once."""
+    read = attr.sparkSession.read
+    return (
+        read.parquet(tables.write(attractiveness_table(attr), "attractiveness")),
+        read.parquet(tables.write(examination_table(exam), "examination")),
+    )
+
+
 @dataclass
 class JdbcParamStore:
     url: str
@@ -52,10 +63,10 @@ class JdbcParamStore:
         df.write.mode("overwrite").option("truncate", "true").jdbc(self.url, table, properties=self.properties)
 
     def publish(self, attr: DataFrame, exam: DataFrame) -> None:
-        a = materialize(attractiveness_table(attr))
-        e = materialize(examination_table(exam))
-        self._write(a, self.attr_table)
-        self._write(e, self.exam_table)
+        with Intermediates(attr.sparkSession) as tables:
+            a, e = _computed(attr, exam, tables)
+            self._write(a, self.attr_table)
+            self._write(e, self.exam_table)
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         reader = spark.read
@@ -82,12 +93,34 @@ class FileParamStore:
     exam_path: str
 
     def publish(self, attr: DataFrame, exam: DataFrame) -> None:
-        a = materialize(attractiveness_table(attr))
-        e = materialize(examination_table(exam))
-        a.write.mode("overwrite").parquet(self.attr_path)
-        e.write.mode("overwrite").parquet(self.exam_path)
+        with Intermediates(attr.sparkSession) as tables:
+            a, e = _computed(attr, exam, tables)
+            a.write.mode("overwrite").parquet(self.attr_path)
+            e.write.mode("overwrite").parquet(self.exam_path)
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         attr = spark.read.parquet(self.attr_path)
         exam = spark.read.parquet(self.exam_path)
         return attr, widen_examination(exam)
+
+
+@dataclass
+class BucketedParamStore:
+    """Attractiveness in buckets by query and result, for jobs that join it again and again.
+
+    A join on both columns then shuffles only the other side. Each publish adds a version, so
+    readers never see half a table. Choose `buckets` so that one bucket fits a task.
+    """
+
+    path: str
+    buckets: int = 200
+
+    def publish(self, attr: DataFrame, exam: DataFrame) -> None:
+        with Intermediates(attr.sparkSession) as tables:
+            a, e = _computed(attr, exam, tables)
+            save_buckets(a, f"{self.path}/attractiveness", self.buckets, "query", "resultId")
+            save_version(e, f"{self.path}/examination")
+
+    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        attr = load_buckets(spark, f"{self.path}/attractiveness")
+        return attr, widen_examination(load_version(spark, f"{self.path}/examination"))

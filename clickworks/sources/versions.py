@@ -28,14 +28,40 @@ def _current(spark: SparkSession, path: str) -> Row | None:
         return None
 
 
+def _append(spark: SparkSession, root: str, folder: str, note: str | None) -> None:
+    """Makes the complete `folder` the newest version."""
+    former = _current(spark, root)
+    entry = {"number": F.lit(former["number"] + 1 if former else 1).cast("bigint"), "folder": F.lit(folder), "note": F.lit(note).cast("string")}
+    spark.range(1).withColumns(entry).drop("id").coalesce(1).write.mode("append").parquet(f"{root}/{LIST}")
+
+
 def save_version(df: DataFrame, path: str, note: str | None = None) -> None:
     """Writes `df` as the newest version of the table at `path`; `note` is kept with it."""
-    spark, root = df.sparkSession, path.rstrip("/")
-    folder = f"rows-{uuid.uuid4().hex}"
+    root, folder = path.rstrip("/"), f"rows-{uuid.uuid4().hex}"
     df.write.parquet(f"{root}/{folder}")
-    former = _current(spark, path)
-    entry = {"number": F.lit(former["number"] + 1 if former else 1).cast("bigint"), "folder": F.lit(folder), "note": F.lit(note).cast("string")}
-    spark.range(1).withColumns(entry).drop("id").coalesce(1).write.mode("append").parquet(f"{root}/{LIST}")
+    _append(df.sparkSession, root, folder, note)
+
+
+def save_buckets(df: DataFrame, path: str, buckets: int, *keys: str) -> None:
+    """Like `save_version`, with the rows divided by a hash of `keys` into files that `load_buckets` tells Spark about."""
+    spark, root, name = df.sparkSession, path.rstrip("/"), f"buckets_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    rows.option("path", f"{root}/{name}").saveAsTable(name)
+    columns = ", ".join(f"`{column}` {kind}" for column, kind in df.dtypes)
+    _append(spark, root, name, f"({columns}) USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS")
+
+
+def load_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version written by `save_buckets`; joins and groups on its keys need no shuffle.
+
+    Spark knows buckets only from its catalog, so the version gets an entry there, if it has none.
+    """
+    current = _current(spark, path)
+    if current is None:
+        raise ValueError(f"no table in buckets at {path!r}")
+    location = f"{path.rstrip('/')}/{current['folder']}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {current['folder']} {current['note']} LOCATION '{location}'")
+    return spark.table(current["folder"])
 
 
 def version_note(spark: SparkSession, path: str) -> str | None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickworks.operators.impressions import explode_impressions
 from clickworks.operators.messages import (
     clicked_ranks,
     clicks_by_rank,
@@ -88,3 +89,40 @@ def last_published_counts(spark: SparkSession, sink: str) -> DataFrame:
         F.max_by(F.struct("msg_key", "count"), F.col("batch_id")).alias("_r")
     )
     return latest.select("rank", "_r.msg_key", "_r.count")
+
+
+def hourly_click_rates(messages: DataFrame) -> DataFrame:
+    """Impressions, clicks and click rate per hour and rank of the decodable messages.
+
+    The hour is taken from the session's timestamp as written, without time zones; messages
+    whose timestamp does not start with a valid date and hour are dropped.
+    """
+    decoded = drop_malformed_events(messages.select("value"))
+    start = F.regexp_extract("timestamp", r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([01][0-9]|2[0-3])", 0)
+    day = F.substring(start, 1, 10)
+    hour = F.when(day.try_cast("date").isNotNull(), F.concat(day, F.lit(" "), F.substring(start, 12, 2), F.lit(":00:00")))
+    shown = explode_impressions(decoded.withColumn("hour", hour).where("hour is not null"), "hour")
+    counts = shown.groupBy("hour", "rank").agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
+    return counts.withColumn("clickRate", F.col("clicks") / F.col("impressions").cast("double"))
+
+
+def stream_click_rate_by_hour(messages: DataFrame, sink: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Publishes the new totals of each hour and rank that changed, per micro-batch.
+
+    Late messages count in their own hour, however late, so totals of all hours stay in the
+    state store: one small row per hour and rank.
+    """
+    rates = hourly_click_rates(messages)
+    writer = (
+        rates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
+    )
+    return with_trigger(writer, trigger).start()
+
+
+def last_published_rates(spark: SparkSession, sink: str) -> DataFrame:
+    """The last totals published per hour and rank."""
+    totals = F.struct("impressions", "clicks", "clickRate")
+    latest = spark.read.parquet(sink).groupBy("hour", "rank").agg(F.max_by(totals, "batch_id").alias("_r"))
+    return latest.select("hour", "rank", "_r.*")
