@@ -15,6 +15,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from clickworks.runtime import materialize
 SAMPLES = 128
 BAND = 4
 LEAST_LIKENESS = 0.8
+#: Fingerprints of one band value are compared in tiles of about this many.
+TILE = 2000
 _PERIOD = 1024
 _STOP = 255
 _LONGEST = 1 << 45
@@ -108,39 +111,69 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, fingerprint string")
 
 
-def _alike(a: str, b: str) -> Column:
+def _unlike(a: str, b: str) -> Column:
+    """In how many samples two fingerprints differ."""
     places = F.sequence(F.lit(1), F.lit(2 * SAMPLES - 1), F.lit(2))
-    same = F.filter(places, lambda i: F.substr(a, i, F.lit(2)) == F.substr(b, i, F.lit(2)))
-    return F.size(same) / SAMPLES
+    return F.size(F.filter(places, lambda i: F.substr(a, i, F.lit(2)) != F.substr(b, i, F.lit(2))))
+
+
+def _spanning_links(prints: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Links that connect the rows just as links between all rows with at most `most` differences would."""
+    links, left = [], np.arange(len(prints))
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            near = (prints[left] != prints[one]).sum(1) <= most
+            links += [(one, other) for other in left[near].tolist()]
+            reached += left[near].tolist()
+            left = left[~near]
+    return links
+
+
+def _tiled_links(members: DataFrame, most: int) -> DataFrame:
+    """Links among the fingerprints of each band value, compared in tiles of about TILE of them.
+
+    Every two tiles of a band value meet in one task, which gives only the links that connect them.
+    """
+    value = ["band", "value"]
+    tiles = members.groupBy(*value).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
+    dealt = members.join(tiles, value).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    placed = dealt.select(*value, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "fingerprint")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        names = sorted(rows["fingerprint"])
+        prints = np.frombuffer(bytes.fromhex("".join(names)), np.uint8).reshape(-1, SAMPLES)
+        links = _spanning_links(prints, most)
+        return pd.DataFrame({"a": [names[i] for i, _ in links], "b": [names[j] for _, j in links]}, dtype=object)
+
+    return placed.groupBy(*value, "one", "two").applyInPandas(compare, "a string, b string")
 
 
 def near_copy_groups(prints: DataFrame, least: float = LEAST_LIKENESS, band: int = BAND) -> DataFrame:
     """(doc_id, group_id): documents connected by fingerprints alike in at least `least` of their samples.
 
-    Fingerprints that agree in a band of samples are candidates. In each band value the
-    members are compared with the first of them; those unlike it go on without it, until
-    none is left, so no pair within a band value is lost except where both are like a
-    common member, and a group of near copies costs one comparison each. group_id is the
-    least doc_id of the group.
+    Fingerprints that agree in a band of samples are candidates, and all of these count. In each
+    band value the members are compared with the first of them. Differences obey the triangle
+    inequality, so a member close to the first can only be like members not far from it; where
+    there are none, as in a group of near copies, it is done. The others are compared in tiles.
+    group_id is the least doc_id of the group. Repeated rows share a group; an empty table gives none.
     """
+    most = math.floor(SAMPLES * (1 - least) + 1e-9)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     width = 2 * band
     bands = F.array(*[F.substring("fingerprint", i + 1, width) for i in range(0, 2 * SAMPLES, width)])
-    waiting = materialize(distinct.select("fingerprint", F.posexplode(bands).alias("band", "value")))
-    links = None
-    while not waiting.isEmpty():
-        heads = waiting.groupBy("band", "value").agg(F.min("fingerprint").alias("head"), F.count("*").alias("n"))
-        met = materialize(
-            waiting.join(heads.where("n > 1"), ["band", "value"])
-            .where("fingerprint <> head")
-            .withColumn("alike", _alike("fingerprint", "head") >= least)
-        )
-        found = met.where("alike").select(F.col("fingerprint").alias("a"), F.col("head").alias("b")).distinct()
-        links = found if links is None else links.union(found)
-        waiting = met.where("not alike").select("fingerprint", "band", "value")
-    if links is None:
-        return prints.select("doc_id", F.col("doc_id").alias("group_id"))
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    value = ["band", "value"]
+    members = distinct.select("fingerprint", F.posexplode(bands).alias(*value))
+    heads = materialize(
+        members.groupBy(*value).agg(F.min("fingerprint").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    )
+    met = materialize(members.join(heads, value).where("fingerprint <> head").withColumn("unlike", _unlike("fingerprint", "head")))
+    near = met.where(F.col("unlike") <= most).select(F.col("fingerprint").alias("a"), F.col("head").alias("b"))
+    beyond = met.where(F.col("unlike") > most).groupBy(*value).agg(F.min("unlike").alias("nearest"))
+    rest = materialize(met.join(beyond, value).where(F.col("unlike") >= F.col("nearest") - most).select("fingerprint", *value))
+    roots = connected_components(near.union(_tiled_links(rest, most)).distinct()).withColumnRenamed("node", "fingerprint")
     merged = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = merged.groupBy("root").agg(F.min("first").alias("group_id"))
     groups = merged.join(firsts, "root").select("fingerprint", "group_id")

@@ -42,6 +42,8 @@ class Member(NamedTuple):
     name: str
     offset: int
     size: int
+    #: Neither compressed nor encrypted, so that parts of it can be read.
+    stored: bool
 
 
 def opened(path: str):
@@ -55,10 +57,12 @@ def _range(file: BinaryIO, start: int, size: int) -> bytes:
 
 
 def stored_members(file: BinaryIO, size: int) -> dict[str, Member]:
-    """Name and place of the data of every stored member of a ZIP file of `size` bytes.
+    """The members of a ZIP file of `size` bytes that can be read by range, by name."""
+    return {m.name: m for m in _members(file, size) if m.stored}
 
-    Compressed and encrypted members cannot be read by range and are left out.
-    """
+
+def _members(file: BinaryIO, size: int) -> list[Member]:
+    """Name and place of the data of every member of a ZIP file of `size` bytes."""
     tail_at = max(0, size - 65557)
     tail = _range(file, tail_at, size - tail_at)
     end = tail.rfind(b"PK\x05\x06")
@@ -70,7 +74,7 @@ def stored_members(file: BinaryIO, size: int) -> dict[str, Member]:
         if locator[:4] == b"PK\x06\x07":
             large = _range(file, struct.unpack_from("<Q", locator, 8)[0], 56)
             length, start = struct.unpack_from("<QQ", large, 40)
-    directory, at, members = _range(file, start, length), 0, {}
+    directory, at, members = _range(file, start, length), 0, []
     while directory[at : at + 4] == b"PK\x01\x02":
         flags, method = struct.unpack_from("<HH", directory, at + 8)
         packed, plain, n_name, n_extra, n_comment = struct.unpack_from("<IIHHH", directory, at + 20)
@@ -87,9 +91,8 @@ def stored_members(file: BinaryIO, size: int) -> dict[str, Member]:
                 packed = next(wide) if packed == 0xFFFFFFFF else packed
                 header = next(wide) if header == 0xFFFFFFFF else header
             extra = extra[4 + n :]
-        if method == 0 and not flags & 1:
-            local = struct.unpack("<HH", _range(file, header + 26, 4))
-            members[name] = Member(name, header + 30 + sum(local), packed)
+        local = struct.unpack("<HH", _range(file, header + 26, 4))
+        members.append(Member(name, header + 30 + sum(local), packed, method == 0 and not flags & 1))
     return members
 
 
@@ -138,7 +141,7 @@ def write_packages(records: DataFrame, folder: str, captured_at: str = "2026-01-
                     while row is not None and at < PACKAGE_BYTES:
                         data, entry = _record(row, captured_at)
                         archive.write(data)
-                        index.append(json.dumps(entry | {"offset": at, "length": len(data)}))
+                        index.append(json.dumps(entry | {"filename": ARCHIVE.removeprefix("archive/"), "offset": at, "length": len(data)}))
                         at += len(data)
                         row = next(rows, None)
                 with package.open(zipfile.ZipInfo(INDEX), "w", force_zip64=True) as listing:
@@ -151,23 +154,31 @@ def write_packages(records: DataFrame, folder: str, captured_at: str = "2026-01-
 
 
 def _runs(path: str) -> Iterator[tuple[int, int]]:
-    """Places and sizes of runs of whole records; without an index, the whole archive is one run."""
+    """Places and sizes of runs of whole records in all archives of a package.
+
+    An archive that no index lists is one run. A compressed archive is an error, as its
+    records cannot be read by range.
+    """
     system, name = opened(path)
     with system.open_input_file(name) as file:
-        members = stored_members(file, file.size())
-        archive = next((m for m in members.values() if m.name.startswith("archive/")), None)
-        if archive is None or not archive.size:
-            return
-        index = next((m for m in members.values() if m.name.startswith("indexes/")), None)
-        start = stop = 0
-        if index is not None:
-            for line in _range(file, index.offset, index.size).splitlines():
-                entry = json.loads(line)
-                if entry["offset"] + entry["length"] - start > RUN_BYTES and stop > start:
-                    yield archive.offset + start, stop - start
-                    start = entry["offset"]
-                stop = entry["offset"] + entry["length"]
-        yield archive.offset + start, archive.size - start
+        members = _members(file, file.size())
+        archives = [m for m in members if m.name.startswith("archive/") and m.size]
+        if packed := [m.name for m in archives if not m.stored]:
+            raise ValueError(f"{path} holds compressed archives: {', '.join(packed)}")
+        ends: dict[str, list[tuple[int, int]]] = {}
+        for index in members:
+            if index.name.startswith("indexes/") and index.stored:
+                for line in _range(file, index.offset, index.size).splitlines():
+                    entry = json.loads(line)
+                    ends.setdefault(entry.get("filename"), []).append((entry["offset"], entry["length"]))
+        for archive in archives:
+            start = stop = 0
+            for offset, length in sorted(ends.get(archive.name.removeprefix("archive/"), [])):
+                if offset + length - start > RUN_BYTES and stop > start:
+                    yield archive.offset + start, offset - start
+                    start = offset
+                stop = offset + length
+            yield archive.offset + start, archive.size - start
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -244,13 +255,14 @@ def with_revisits(records: DataFrame, order: str, least_bytes: int = LEAST_REVIS
     """
     digest = F.when(F.octet_length("payload") >= least_bytes, F.sha1("payload"))
     holders = (
-        records.select(digest.alias("_digest"), order, "record_id").where("_digest is not null")
-        .groupBy("_digest").agg(F.max_by("record_id", order).alias("_holder"), F.count("*").alias("_n")).where("_n > 1")
+        records.select(digest.alias("shared"), F.col(order).alias("place"), "record_id").where("shared is not null")
+        .groupBy("shared").agg(F.max_by("record_id", "place").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     own = F.coalesce(digest, F.concat(F.lit("-"), "record_id"))
-    joined = records.withColumn("_digest", own).join(holders, "_digest", "left")
-    refers = F.when(F.col("_holder") != F.col("record_id"), F.col("_holder"))
-    return joined.withColumn("refers_to", refers).drop("_digest", "_holder", "_n")
+    joined = records.select(own.alias("own"), F.struct("*").alias("row")).join(holders, F.col("own") == F.col("shared"), "left")
+    refers = F.when(F.col("holder") != F.col("row.record_id"), F.col("holder"))
+    kept = [F.col("row").getField(c).alias(c) for c in records.columns if c != "refers_to"]
+    return joined.select(*kept, refers.alias("refers_to"))
 
 
 def package_folder(spark: SparkSession) -> str:

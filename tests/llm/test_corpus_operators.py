@@ -1,6 +1,7 @@
 """Packing, mixing, chat format, quality, toxicity, HTML and archives. All texts are made up for the tests."""
 
 import io
+import json
 import os
 import random
 import zipfile
@@ -200,6 +201,42 @@ def test_archives_give_back_their_records(spark, tmp_dir):
     assert bytes(got["urn:2"].payload).decode() == big and bytes(got["urn:5"].payload) == b""
 
 
+def _package(path, spark, names, kind=zipfile.ZIP_STORED):
+    """A package with one archive of three made-up records and one index for each name."""
+    with zipfile.ZipFile(path, "w", kind) as package:
+        for name in names:
+            body, index = b"", []
+            for i in range(3):
+                row = {"record_id": f"{name}-{i}", "target_uri": None, "payload": f"text {i}".encode(), "refers_to": None}
+                data, entry = warc._record(row, "2026-01-01T00:00:00Z")
+                index.append(json.dumps(entry | {"filename": f"{name}.warc.gz", "offset": len(body), "length": len(data)}))
+                body += data
+            package.writestr(f"archive/{name}.warc.gz", body)
+            package.writestr(f"indexes/{name}.jsonl", "\n".join(index))
+    return spark.createDataFrame([(path,)], "path string")
+
+
+def test_all_archives_of_a_package_are_read(spark, tmp_dir, monkeypatch):
+    for run_bytes in (1, 1 << 20):
+        monkeypatch.setattr(warc, "RUN_BYTES", run_bytes)
+        packages = _package(f"{tmp_dir}/two-{run_bytes}.wacz", spark, ["a", "b"])
+        read = sorted((r.record_id, bytes(r.payload).decode()) for r in warc.read_packages(packages).collect())
+        assert read == [(f"{name}-{i}", f"text {i}") for name in "ab" for i in range(3)]
+
+
+def test_a_compressed_archive_is_an_error(tmp_dir, spark):
+    _package(f"{tmp_dir}/packed.wacz", spark, ["a"], zipfile.ZIP_DEFLATED)
+    with pytest.raises(ValueError, match="compressed archives: archive/a.warc.gz"):
+        list(warc._runs(f"{tmp_dir}/packed.wacz"))
+
+
+def test_revisits_keep_columns_of_any_name(spark):
+    rows = spark.createDataFrame([("a", 1, b"xx", 5, 6), ("b", 2, b"xx", 7, 8)], "record_id string, n int, payload binary, holder int, own int")
+    found = warc.with_revisits(rows, "n", 1)
+    assert found.columns == [*rows.columns, "refers_to"]
+    assert sorted((r.record_id, r.n, r.holder, r.own, r.refers_to) for r in found.collect()) == [("a", 1, 5, 6, "b"), ("b", 2, 7, 8, None)]
+
+
 def test_stored_members_are_found_in_plain_and_large_zip_files():
     for large in (False, True):
         data = io.BytesIO()

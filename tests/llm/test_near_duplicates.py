@@ -126,3 +126,28 @@ def test_edit_fingerprints_follow_edit_distance(spark):
     prints = editprint.fingerprint_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
     got = {r.doc_id: r.group_id for r in editprint.near_copy_groups(prints).collect()}
     assert got == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5, 6: 5}
+
+
+def test_edit_groups_lose_no_link_within_a_band(spark, monkeypatch):
+    """Chains of fingerprints, where neighbours are alike and others mostly are not."""
+    monkeypatch.setattr(editprint, "TILE", 5)
+    draw = np.random.default_rng(3)
+    prints = []
+    for _ in range(6):
+        row = draw.integers(0, 255, editprint.SAMPLES, np.uint8)
+        for _ in range(12):
+            row = row.copy()
+            row[draw.choice(np.arange(8, editprint.SAMPLES), draw.integers(5, 40), replace=False)] += 1
+            prints.append(row)
+    # All of them agree in the first band, so every pair is a candidate.
+    prints = np.array(prints + prints[:3])
+    prints[:, :4] = 7
+    expected = groups(len(prints), lambda i, j: (prints[i] == prints[j]).mean() >= 0.8)
+    rows = [(i, row.tobytes().hex()) for i, row in enumerate(prints)]
+    found = editprint.near_copy_groups(spark.createDataFrame(rows, "doc_id bigint, fingerprint string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(expected))
+    assert len(set(expected)) > 12
+
+
+def test_edit_groups_of_an_empty_table(spark):
+    assert editprint.near_copy_groups(spark.createDataFrame([], "doc_id bigint, fingerprint string")).count() == 0
