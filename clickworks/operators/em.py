@@ -168,6 +168,7 @@ class _Nested:
             a = attractive_if_unclicked_sql(_ALPHA_SQL, g)
             update = f"1.0D + aggregate(cells, 0.0D, (acc, x) -> acc + x.c + (x.n - x.c) * {a})"
             return state.selectExpr(
+                *[c for c in state.columns if c not in _STATE],
                 "query",
                 "resultId",
                 "transform(cells, x -> named_struct('rank', x.rank, 'n', x.n, 'c', x.c)) AS cells",
@@ -177,6 +178,7 @@ class _Nested:
         return _advance_joined(state, _gamma_frame(state.sparkSession, gamma))
 
 
+_STATE = ("query", "resultId", "cells", "impressions", "attrNumerator")
 _ALPHA_SQL = "(attrNumerator / CAST(impressions + 2 AS DOUBLE))"
 
 
@@ -218,11 +220,13 @@ def _exam_sums_joined(state: DataFrame, gamma_df: DataFrame) -> dict[int, float]
 
 def _advance_joined(state: DataFrame, gamma_df: DataFrame) -> DataFrame:
     a = F.col("c") + (F.col("n") - F.col("c")) * attractive_if_unclicked(F.col("alpha"), F.col("gamma"))
+    kept = [c for c in state.columns if c not in _STATE]
     return (
-        state.select("query", "resultId", "impressions", _alpha(state).alias("alpha"), F.inline("cells"))
+        state.select(*kept, "query", "resultId", "impressions", _alpha(state).alias("alpha"), F.inline("cells"))
         .join(gamma_df, "rank")
         .groupBy("query", "resultId")
         .agg(
+            *[F.first(c).alias(c) for c in kept],
             F.collect_list(F.struct("rank", "n", "c")).alias("cells"),
             F.first("impressions").alias("impressions"),
             (F.lit(1.0) + F.sum(a)).alias("attrNumerator"),
@@ -250,13 +254,35 @@ def fit_counts(counts: DataFrame, iterations: int = LIBRARY_ITERATIONS) -> Fit:
     return _fit(_counted_cells(counts), iterations, CHECKPOINT_EVERY, cache=True)
 
 
-def _fit(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bool) -> Fit:
+def fit_steps(counts: DataFrame, iterations: int = JOB_ITERATIONS) -> tuple[DataFrame, list[dict[int, float]]]:
+    """Parameters after every iteration of `fit_counts`, from one fit.
+
+    Returns (query, resultId, steps), with attractiveness after each iteration in the array
+    `steps`, and for each iteration the examination by rank.
+    """
+    gammas: list[dict[int, float]] = []
+    fitted = _fit(_counted_cells(counts), iterations, CHECKPOINT_EVERY, True, gammas)
+    steps = F.transform("numerators", lambda x: x / F.col("attrDenominator").cast("double"))
+    return fitted.attractiveness.select("query", "resultId", steps.alias("steps")), gammas
+
+
+def _fit(
+    cells: DataFrame, iterations: int, checkpoint_every: int, cache: bool, gammas: list[dict[int, float]] | None = None
+) -> Fit:
+    """With `gammas`, it takes examination after each iteration, and column `numerators` keeps those of attractiveness."""
     iterations = check_iterations(iterations)
     with Intermediates(cells.sparkSession) as tables:
-        return _iterate(cells, iterations, checkpoint_every, cache, tables)
+        return _iterate(cells, iterations, checkpoint_every, cache, tables, gammas)
 
 
-def _iterate(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bool, tables: Intermediates) -> Fit:
+def _iterate(
+    cells: DataFrame,
+    iterations: int,
+    checkpoint_every: int,
+    cache: bool,
+    tables: Intermediates,
+    gammas: list[dict[int, float]] | None,
+) -> Fit:
     spark = cells.sparkSession
     cells_path = tables.write(cells, "em-cells")
     cells = spark.read.parquet(cells_path)
@@ -265,17 +291,24 @@ def _iterate(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bo
     counts = {r: den for r, (_, den) in exam.items()}
     layout = _Nested()
     loop = _loop_session(spark, len(exam))
-    base = tables.write(layout.build(cells), "em-state")
+    start = layout.build(cells)
+    if gammas is not None:
+        start = start.withColumn("numerators", F.array("attrNumerator"))
+    base = tables.write(start, "em-state")
     tables.drop(cells_path)
     state = loop.read.parquet(base)
     previous: DataFrame | None = None
     for k in range(2, iterations + 1):
         gamma = {r: num / den for r, (num, den) in exam.items()}
+        if gammas is not None:
+            gammas.append(gamma)
         sums = layout.sums(state, gamma)
         if previous is not None:
             previous.unpersist()
             previous = None
         nxt = layout.advance(state, gamma)
+        if gammas is not None:
+            nxt = nxt.withColumn("numerators", F.concat("numerators", F.array("attrNumerator")))
         if (k - 1) % checkpoint_every == 0:
             written = tables.write(nxt, "em-state")
             if state.is_cached:
@@ -296,7 +329,10 @@ def _iterate(cells: DataFrame, iterations: int, checkpoint_every: int, cache: bo
     final = spark.read.parquet(write_table(state, "em-fitted"))
     if state.is_cached:
         state.unpersist()
+    if gammas is not None:
+        gammas.append({r: num / den for r, (num, den) in exam.items()})
     attractiveness = final.select(
+        *[c for c in final.columns if c not in _STATE],
         "query",
         "resultId",
         "attrNumerator",

@@ -330,6 +330,11 @@ def weekly_retraining(spark, root):
     return replay.weekly_retraining(_sessions(spark, root))
 
 
+def tune_training(spark, root):
+    """How many sessions per query and how many iterations training needs, by how well held-out clicks are predicted."""
+    return replay.tune_training(_sessions(spark, root))
+
+
 def train_and_publish(spark, root):
     return jobs.train_and_publish(
         _sessions(spark, root, row_key=True),

@@ -4,9 +4,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from clickworks.operators import history
+from clickworks.operators import em, history
 from clickworks.operators.model import full_model, new_model_rows, retrain_pbm, train_pbm
-from clickworks.operators.replay import weekly_retraining
+from clickworks.operators.replay import tune_training, weekly_retraining
 from clickworks.sources import models
 from clickworks.sources.versions import load_version, save_version
 from tests.fixtures import RETRAINING, TRAINING, exact_em, impressions_of, sessions_df
@@ -92,3 +92,30 @@ def test_weekly_replay_equals_single_impressions(spark):
     for row, want in zip(got, _expected_weeks(weeks, 2), strict=True):
         assert tuple(row)[1:] == pytest.approx(want)
     assert weekly_retraining(sessions_df(spark, weeks[0]), 2).count() == weekly_retraining(sessions_df(spark, []), 2).count() == 0
+
+
+@pytest.mark.parametrize("literal_ranks", [0, 10_000])
+def test_tuning_equals_separate_fits_on_the_newest_sessions(spark, monkeypatch, literal_ranks):
+    monkeypatch.setattr(em, "MAX_LITERAL_RANKS", literal_ranks)
+    old = [(1, f"2024-01-0{day} 10:00", [(10, day % 2 == 0), (11 + day % 3, day == 3)]) for day in range(1, 6)]
+    old += [(2, "2024-01-02", [(20, True)]), (2, "2024-01-03", [(21, False), (20, True), (22, False)])]
+    new = [(1, "2024-01-13", [(10, True), (13, False), (99, True)]), (3, "2024-01-07T", [(1, False)])]
+    odd = [(1, "2024-13-01", [(10, True)]), (1, None, [(10, True)]), (1, "2024-01-20", []), (1, "2024-01-20", None)]
+    got = {(r.sessionsPerQuery, r.iteration): r for r in tune_training(sessions_df(spark, old + new + odd), (1, 0), 3).collect()}
+    assert len(got) == 6
+    for n, kept in ((1, [old[4], old[6]]), (0, old)):
+        for k in (1, 2, 3):
+            attr, exam = exact_em(impressions_of(kept), k)
+            bits = 0.0
+            for q, d, r, clicked in impressions_of(new):
+                p = float(attr[q, d][0] / attr[q, d][1]) if (q, d) in attr else 0.5
+                p *= float(exam[r][0] / exam[r][1]) if r in exam else 0.5
+                bits += math.log2(p if clicked else 1 - p)
+            assert got[n, k].sessions == len(kept)
+            assert got[n, k].perplexity == pytest.approx(2 ** (-bits / 4), rel=1e-9)
+
+
+def test_tuning_without_earlier_or_any_sessions(spark):
+    alone = tune_training(sessions_df(spark, [(1, "2024-01-13", [(10, False)])]), (2, 0), 2).collect()
+    assert [(r.sessions, round(r.perplexity, 9)) for r in alone] == [(0, round(1 / 0.75, 9))] * 4
+    assert tune_training(sessions_df(spark, []), (2, 0), 2).count() == 0
