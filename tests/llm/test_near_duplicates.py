@@ -1,6 +1,7 @@
 """SimHash groups, line dedup, edit fingerprints and components against brute force. All texts are made up."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import xxhash
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickworks.llm import editprint, linededup, simhash
 from clickworks.llm.graph import connected_components
+from clickworks.runtime import checkpoint_root
 
 DOCS = "doc_id bigint, text string, _row int, line string, tokens string"
 
@@ -112,6 +114,16 @@ def test_line_dedup_matches_all_pairs(spark):
     assert linededup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_leaves_only_the_marks_of_removed_lines_on_disk(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    line = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, line), (2, line), (3, line + " more"), (4, "another text")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in linededup.dedup_lines(docs).collect()}
+    assert kept == {1: line, 2: "", 3: "", 4: "another text"}
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_edit_fingerprints_follow_edit_distance(spark):
     draw = random.Random(2)
     texts = ["".join(draw.choices("abcdefgh ,é", k=n)) for n in (1, 2, 40, 900, 2500, 2500)]
