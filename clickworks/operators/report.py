@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickworks.functions.scoring import round4
+from clickworks.functions.scoring import click_probability, round4
 from clickworks.operators import em
 from clickworks.operators.impressions import explode_impressions, usable_sessions
-from clickworks.operators.ranking import Examination, score_candidates
+from clickworks.operators.ranking import distinct_attractiveness
 
 START = 0.5
 
@@ -75,32 +75,56 @@ def top_results(attractiveness: DataFrame, n: int) -> DataFrame:
     )
 
 
+def _as_map(key: str, value: Column) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(F.col(key), value)))
+
+
 def rerank_click_gain(sessions: DataFrame, attr: DataFrame, exam: DataFrame) -> DataFrame:
     """Clicks that each query's pages got, and an estimate of what they would get if re-ranked by the model.
 
     A click on a result that moves from rank r to rank s counts examination(s) / examination(r)
     times, which corrects for how likely the two positions are seen. Sessions with a rank whose
-    examination is unknown or zero are left out. Equal pages are counted first and ranked once.
+    examination is unknown or zero are left out. Each page is re-ranked where it lies, with the
+    published results of its query beside it, so no impression becomes a row of its own.
     """
-    examination = Examination(exam)
-    pages = usable_sessions(sessions).where(F.size("results") > 0).groupBy("query", "results").agg(F.count("*").alias("sessions"))
-    keyed = pages.select(F.sha2(F.to_json(F.struct("query", "results")), 256).alias("request_id"), "query", "results", "sessions")
-    shown = explode_impressions(keyed, "request_id", "sessions")
-    gamma = F.try_divide("examNumerator", F.col("examDenominator").cast("double"))
-    scores = score_candidates(shown.select("request_id", "rank", "query", "resultId"), attr, examination)
-    placed = examination.attach(shown).select("request_id", "sessions", "rank", "clicked", gamma.alias("gamma"))
-    entry = F.struct((-F.col("score")).alias("order"), "resultId", "rank", "gamma", "clicked")
-    ranked = (
-        scores.join(placed, ["request_id", "rank"])
-        .groupBy("request_id", "query", "sessions")
-        .agg(F.sort_array(F.collect_list(entry)).alias("new"), F.sort_array(F.collect_list(F.struct("rank", "gamma"))).alias("old"))
-        .where(F.forall("old", lambda x: F.coalesce(x["gamma"] > 0, F.lit(False))))
+    by_rank = exam.where("rank is not null").groupBy(F.col("rank").cast("bigint").alias("rank")).agg(
+        F.first("examNumerator").alias("numerator"), F.first("examDenominator").alias("denominator")
+    )
+    gamma = F.try_divide("numerator", F.col("denominator").cast("double"))
+    examined = by_rank.agg(_as_map("rank", F.struct("numerator", "denominator", gamma.alias("gamma"))).alias("examined"))
+    published = distinct_attractiveness(attr).groupBy("query").agg(
+        _as_map("resultId", F.struct("attrNumerator", "attrDenominator")).alias("published")
+    )
+    pages = usable_sessions(sessions).where(F.size("results") > 0).select(
+        "query",
+        F.transform("results", lambda x: x["resultId"]).alias("ids"),
+        F.transform("results", lambda x: x["clicked"]).alias("clicked"),
+    )
+    at_rank = F.transform(F.sequence(F.lit(1), F.size("ids")), lambda rank: F.element_at("examined", rank.cast("bigint")))
+
+    def entry(shown: Column, i: Column) -> Column:
+        attraction, place = shown["attraction"], shown["place"]
+        score = click_probability(
+            attraction["attrNumerator"], attraction["attrDenominator"], place["numerator"], place["denominator"]
+        )
+        return F.struct(
+            (-score).alias("order"), shown["id"].alias("resultId"), i.alias("rank"), place["gamma"].alias("gamma"), shown["clicked"].alias("clicked")
+        )
+
+    shown = F.transform(
+        "ids",
+        lambda x, i: F.struct(
+            x.alias("id"), F.element_at("published", x).alias("attraction"), F.get("old", i).alias("place"), F.get("clicked", i).alias("clicked")
+        ),
+    )
+    # Examination comes after the join by query, so that only ids and clicks are shuffled.
+    placed = pages.join(published, "query", "left").crossJoin(F.broadcast(examined)).withColumn("old", at_rank)
+    ranked = placed.where(F.forall("old", lambda x: F.coalesce(x["gamma"] > 0, F.lit(False)))).select(
+        "query", "old", F.sort_array(F.transform(shown, entry)).alias("new")
     )
     worth = F.transform("new", lambda x, i: F.when(x["clicked"], F.get("old", i)["gamma"] / x["gamma"]).otherwise(0.0))
-    clicked = F.size(F.filter("new", lambda x: x["clicked"]))
-    estimated = F.aggregate(worth, F.lit(0.0), lambda total, x: total + x)
     return ranked.groupBy("query").agg(
-        F.sum("sessions").alias("sessions"),
-        F.sum(F.col("sessions") * clicked).cast("bigint").alias("clicks"),
-        F.sum(F.col("sessions") * estimated).alias("estimatedClicks"),
+        F.count("*").alias("sessions"),
+        F.sum(F.size(F.filter("new", lambda x: x["clicked"]))).cast("bigint").alias("clicks"),
+        F.sum(F.aggregate(worth, F.lit(0.0), lambda total, x: total + x)).alias("estimatedClicks"),
     )

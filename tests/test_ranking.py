@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickworks.functions.ids import query_id
 from clickworks.functions.scoring import round4
-from clickworks.operators import ranking
+from clickworks.operators import ranking, report
 from clickworks.operators.model import train_pbm
 from tests.fixtures import TRAINING, sessions_df
 
@@ -103,3 +103,13 @@ def test_examination_join_path_scores_the_same(spark, monkeypatch):
     assert small == joined == {1: 0.125, 2: 0.0, 3: 0.0}
     pages = ranking.rerank_queries(_requests(spark, [(7, "scala", [658, 657])]), attr, exam).collect()
     assert pages[0].results == [657, 658]
+
+
+def test_click_gain_ranks_pages_without_a_row_per_impression(spark, capsys):
+    sessions = sessions_df(spark, [(1, "2026-02-05 10:11:12", [(10, False), (11, True)]), (2, None, [(7, True)]), (3, None, [(1, True)] * 3)])
+    attr = spark.createDataFrame([(1, 10, 2.0, 10), (1, 11, 8.0, 10)], "query long, resultId long, attrNumerator double, attrDenominator long")
+    exam = spark.createDataFrame([(1, 9.0, 10), (2, 4.5, 10)], "rank long, examNumerator double, examDenominator long")
+    gain = report.rerank_click_gain(sessions, attr, exam)
+    assert sorted(map(tuple, gain.collect())) == [(1, 1, 1, 2.0), (2, 1, 1, 1.0)]
+    gain.explain()
+    assert "Generate" not in capsys.readouterr().out
