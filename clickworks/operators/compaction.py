@@ -9,6 +9,10 @@ For N up to Spark's window group-limit threshold the optimizer keeps only the to
 rows per query on the map side before the shuffle, so a hot query never sends more
 than N rows per task. For larger N the same is done explicitly: a first top-N per
 (query, content bucket) splits a hot query over many tasks.
+
+Sorting whole rows takes memory in proportion to a task's input. For smaller N, queries
+and timestamps are therefore read first, on their own, and rows too old to be kept are
+dropped before the rest is sorted.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from pyspark.sql import types as T
 
 GROUP_LIMIT_THRESHOLD = 1000
 SPLIT_BUCKETS = 64
+#: Queries share so many age limits by their hash, which bounds the broadcast whatever their number.
+AGE_LIMITS = 1 << 16
 
 
 def _orderable(dt: T.DataType) -> bool:
@@ -41,6 +47,21 @@ def _tie_breakers(df: DataFrame) -> list[Column]:
     return out
 
 
+def _drop_old(sessions: DataFrame, n: int) -> DataFrame:
+    """Drops most rows that at least `n` rows of their query are newer than, and none of the newest `n`."""
+    slot = F.pmod(F.xxhash64("query"), F.lit(AGE_LIMITS))
+    newest = Window.partitionBy("query").orderBy(F.col("timestamp").desc_nulls_last())
+    # An empty text stands for no limit: it sorts before all others.
+    limit = F.when(F.count("timestamp") == n, F.min("timestamp")).otherwise("")
+    limits = (
+        sessions.select("query", "timestamp").withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n)
+        .groupBy("query").agg(limit.alias("_limit"))
+        .groupBy(slot.alias("_slot")).agg(F.min("_limit").alias("_limit"))
+    )
+    recent = (F.col("_limit") == "") | (F.col("timestamp") >= F.col("_limit"))
+    return sessions.join(F.broadcast(limits), (slot == F.col("_slot")) & recent).drop("_slot", "_limit")
+
+
 def compact_sessions(sessions: DataFrame, n: int, ties: list[Column] | None = None) -> DataFrame:
     """The newest `n` rows of each query with their row number ``rn`` (int).
 
@@ -60,5 +81,7 @@ def compact_sessions(sessions: DataFrame, n: int, ties: list[Column] | None = No
             .where(F.col("_rn") <= n)
             .drop("_rn", "_bucket")
         )
+    elif base.schema["timestamp"].dataType == T.StringType():
+        base = _drop_old(base, n)
     w = Window.partitionBy("query").orderBy(*order)
     return base.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)

@@ -1,5 +1,6 @@
 import pytest
 
+from clickworks.operators import compaction
 from clickworks.operators.compaction import compact_sessions
 from clickworks.plans import jobs
 from tests.fixtures import RETRAINING, TRAINING, sessions_df
@@ -48,3 +49,11 @@ def test_writers_refuse_existing_targets_and_read_back(spark, tmp_dir):
             jobs.write_compacted(df, path, fmt)
     with pytest.raises(ValueError):
         jobs.read_archive(spark, f"{tmp_dir}/missing")
+
+
+def test_old_sessions_are_dropped_before_whole_rows_are_sorted(spark):
+    rows = [(1, f"2026-02-05 10:11:{i:02}", [(i, True)]) for i in range(60)] + [(2, None, None), (2, "2026-02-01 00:00:00", None), (3, None, None)]
+    df = sessions_df(spark, rows)
+    left = sorted((r.query, r.timestamp or "") for r in compaction._drop_old(df, 2).collect())
+    assert left == [(1, "2026-02-05 10:11:58"), (1, "2026-02-05 10:11:59"), (2, ""), (2, "2026-02-01 00:00:00"), (3, "")]
+    assert sorted((r.query, r.rn) for r in compact_sessions(df, 2).collect()) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
