@@ -18,9 +18,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickworks.llm import wordpairs
-from clickworks.llm.tables import map_batches, texts_of
+from clickworks.llm.tables import by_language, map_batches
 from clickworks.runtime import materialize
 
 ORDER = 4
@@ -35,7 +37,6 @@ SYMBOLS = "#*$%&|<>"
 BAND_QUARTILES = 8.0
 LEAST_BAND = {"log_perplexity": 0.7, "letter_perplexity": 0.07, "word_perplexity": 1.0}
 SHORT_TEXT = {"log_perplexity": 4.0, "letter_perplexity": 0.8, "word_perplexity": 20.0}
-_CHUNK = 4_000_000
 
 _BITS = 6
 _SPACE = " \t\n\r\x0b\x0c"
@@ -77,22 +78,6 @@ def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[real], np.cumsum(lengths) - lengths
 
 
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[int], list[str]]]:
-    """Rows of a batch by language, in groups of bounded length."""
-    groups: dict[str, tuple[list[int], list[str]]] = defaultdict(lambda: ([], []))
-    sizes: dict[str, int] = defaultdict(int)
-    for i, (lang, text) in enumerate(zip(batch.column("lang").to_pylist(), texts_of(batch))):
-        lang = lang or ""
-        groups[lang][0].append(i)
-        groups[lang][1].append(text)
-        sizes[lang] += len(text)
-        if sizes[lang] > _CHUNK:
-            yield lang, *groups.pop(lang)
-            sizes[lang] = 0
-    for lang, (rows, texts) in groups.items():
-        yield lang, rows, texts
-
-
 def ngram_counts(docs: DataFrame) -> DataFrame:
     """(lang, code, n): how often each character 4-gram occurs in all texts of a language; null is the language ''."""
 
@@ -105,7 +90,7 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
             return unique, np.bincount(place, np.concatenate([n for _, n in held[lang]])).astype(np.int64)
 
         for batch in batches:
-            for lang, _, texts in _by_language(batch):
+            for lang, _, texts in by_language(batch):
                 found = np.bincount(symbols(texts)[0])
                 codes = np.flatnonzero(found)
                 held[lang].append((codes.astype(np.int32), found[codes]))
@@ -253,26 +238,28 @@ def _statistics(texts: list[str]) -> dict[str, list]:
 def _word_perplexities(docs: DataFrame, models, characters: int) -> DataFrame:
     """(key, word_perplexity) for the documents' different languages and texts."""
     parts = max(wordpairs.LEAST_PARTS, characters // wordpairs.PART_CHARS)
+    spread = docs.sparkSession.sparkContext.broadcast(wordpairs.frequent_words(docs, parts))
+    schema = to_arrow_schema(T._parse_datatype_string(wordpairs.PACKED))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> Iterator[pa.RecordBatch]:
+            for row in chunk.rows():
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
+
+        chunk = wordpairs.PairChunk(spread.value, parts)
         for batch in batches:
             all_keys = batch.column("key").to_numpy()
-            for lang, rows, texts in _by_language(batch):
-                keys = all_keys[rows]
+            for lang, rows, texts in by_language(batch):
                 codes, _ = symbols(texts)
-                if not len(codes):
-                    continue
-                chunk = int(np.bitwise_xor.reduce(keys * np.arange(1, 2 * len(keys), 2)))
-                made = list(wordpairs.packed_pairs(lang, texts, text_chances(models.value[lang], codes), parts))
-                for i, (part, pairs) in enumerate(made):
-                    columns = [[part], [chunk], [None if i else keys.tobytes()], [pairs]]
-                    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "chunk", "keys", "pairs"]
-                    )
+                if len(codes):
+                    chunk.add(lang, all_keys[rows], texts, text_chances(models.value[lang], codes))
+                if chunk.full:
+                    yield from packed()
+                    chunk = wordpairs.PairChunk(spread.value, parts)
+        yield from packed()
 
     keyed = docs.select(F.xxhash64(F.coalesce("lang", F.lit("")), "text").alias("key"), "lang", "text")
-    return wordpairs.word_perplexities(keyed.mapInArrow(pack, wordpairs.PACKED), parts)
+    return wordpairs.word_perplexities(keyed.mapInArrow(pack, wordpairs.PACKED), parts, spread)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -295,7 +282,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> dict:
         made: dict[str, list] = defaultdict(lambda: [None] * len(batch))
-        for lang, rows, texts in _by_language(batch):
+        for lang, rows, texts in by_language(batch):
             codes, starts = symbols(texts)
             values = _statistics(texts) | {"log_perplexity": [None] * len(texts), "n_chars": list(map(len, texts))}
             values["letter_perplexity"] = values["log_perplexity"]
@@ -326,7 +313,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         spread = F.greatest(F.when(away > 0, high - middle).otherwise(middle - low) * BAND_QUARTILES, F.lit(least))
         distance = away if name == "word_perplexity" else F.abs(away)
         usual = usual & (distance <= spread + SHORT_TEXT[name] / F.sqrt("n_chars"))
-    return judged.join(bands, "_lang", "left").select(
+    return judged.join(F.broadcast(bands), "_lang", "left").select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity", "letter_perplexity",
         "word_perplexity", "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"),
     )

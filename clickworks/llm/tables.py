@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql.window import Window
 
 #: A run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Characters and texts that are handled at once.
+GROUP_CHARS = 4_000_000
+GROUP_TEXTS = 5_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +43,22 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     return [x or "" for x in batch.column(name).to_pylist()]
 
 
+def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[int], list[str]]]:
+    """Rows of a batch by language, in groups of bounded length and at most `GROUP_TEXTS` texts."""
+    groups: dict[str, tuple[list[int], list[str]]] = defaultdict(lambda: ([], []))
+    sizes: dict[str, int] = defaultdict(int)
+    for i, (lang, text) in enumerate(zip(batch.column("lang").to_pylist(), texts_of(batch))):
+        lang = lang or ""
+        groups[lang][0].append(i)
+        groups[lang][1].append(text)
+        sizes[lang] += len(text)
+        if sizes[lang] > GROUP_CHARS or len(groups[lang][0]) == GROUP_TEXTS:
+            yield lang, *groups.pop(lang)
+            sizes[lang] = 0
+    for lang, (rows, texts) in groups.items():
+        yield lang, rows, texts
+
+
 def running_total(df: DataFrame, group: list[str], order: str, ties: list[str], value: Column, name: str) -> DataFrame:
     """Adds the sum of `value` over the earlier rows of the same group.
 
