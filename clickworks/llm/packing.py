@@ -16,6 +16,7 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ _encoders: dict[str, "WordEncoder"] = {}
 class WordEncoder:
     """Token ids of texts, by a tokenizer that treats each white-space-separated word alone.
 
-    Words repeat, so their ids are kept as bytes (four per id) and joined. New words are
-    encoded many at a time; their ids are told apart by the marks at the ends of units.
+    Words repeat, so their ids are kept as bytes (four per id). Each different word of the given
+    texts is looked up once, and its ids are copied to all its places. New words are encoded many
+    at a time; their ids are told apart by the marks at the ends of units.
     Words are kept for the next tasks of the same Python worker, up to a fixed number.
     """
 
@@ -60,19 +62,29 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.encode("utf-8", "replace").lower().split() for text in texts]
-        known = self.known
-        found = set().union(*words)
-        new = found.difference(known)
+        lines = pa.array([text.encode("utf-8", "replace") for text in texts], pa.large_string())
+        words = pc.ascii_split_whitespace(pc.ascii_lower(lines))
+        coded = words.flatten().dictionary_encode()
+        known, found = self.known, coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(known.get, found))
+        new = [word for word, data in zip(found, ids) if data is None]
         if len(known) + len(new) > _WORDS_KEPT:
             known.clear()
-            new = found
+        known[b""] = b""  # found where white space begins or ends a text
         self._learn(new)
-        return [b"".join(map(known.__getitem__, found)) for found in words]
-
-    def _learn(self, new: set[bytes]) -> None:
+        ids = [known[word] if data is None else data for word, data in zip(found, ids)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, places = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        counts = sizes[places]
+        stops = np.cumsum(counts)
+        at = np.arange(counts.sum()) + np.repeat(starts[places] - stops + counts, counts)
+        data = np.frombuffer(b"".join(ids), "<u4")[at].tobytes()
+        ends = (4 * np.append(0, stops)[words.offsets.to_numpy()]).tolist()
+        return [data[start:stop] for start, stop in zip(ends, ends[1:])]
+
+    def _learn(self, new: list[bytes]) -> None:
         """Adds new words. A mark after a last letter is a unit of its own, so `word` serves `word.` as well."""
-        known, marked, units, letters = self.known, {}, {}, {}
+        known, marked, units, letters, alone = self.known, {}, {}, {}, set()
         for word in new:
             core = word
             if not word.isalpha():
@@ -81,13 +93,13 @@ class WordEncoder:
                     marked[word] = core
                 else:
                     core = word
-                if core in known:
+                if core in known or not core:
                     continue
             if core.isalpha():
                 letters[core] = core.decode()
             elif core.isascii():
                 if any(s in core for s in self.special):
-                    known[core] = self._ids([core.decode()])[0].tobytes()
+                    alone.add(core)
                 else:
                     units[core] = len(_UNITS.findall(core.decode()))
             else:
@@ -95,14 +107,13 @@ class WordEncoder:
                 if text.lower().isalpha() and "\u03a3" not in text:  # a capital sigma has two small forms
                     letters[core] = text.lower().encode().decode("latin-1").translate(_BYTE_CHARS)
                 else:
-                    known[core] = self._ids([core.decode()])[0].tobytes()
+                    alone.add(core)
         self._keep(list(units), [w.decode() for w in units], np.array(list(units.values())), self.tokenizer)
         self._keep(list(letters), list(letters.values()), np.ones(len(letters), int), self.merges)
+        alone.update({word[len(core) :] for word, core in marked.items()}.difference(known))
+        known.update(zip(alone, (ids.tobytes() for ids in self._ids([word.decode() for word in alone]))))
         for word, core in marked.items():
-            marks = word[len(core) :]
-            if marks not in known:
-                known[marks] = self._ids([marks.decode()])[0].tobytes()
-            known[word] = known[core] + known[marks]
+            known[word] = known[core] + known[word[len(core) :]]
 
     def _keep(self, words: list[bytes], texts: list[str], units: np.ndarray, tokenizer) -> None:
         """Encodes words of a known number of units together, and tells their ids apart by the marks at the ends of units."""

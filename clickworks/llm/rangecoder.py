@@ -97,9 +97,8 @@ def encode(ids: np.ndarray, length: int) -> bytes:
         add = np.where(is_two, 0, np.where(is_one, two, counted))
         size = np.where(is_two, two, np.where(is_one, one, part * model.size[now]))
         low += add
-        carried = low < add
-        if carried.any():
-            carries += [(lane, used[lane] - 1) for lane in np.flatnonzero(carried)]
+        carried = np.flatnonzero(low < add)
+        carries.append((carried, used[carried] - 1))
         full = np.flatnonzero(size <= _LOW)
         lanes.append(full)
         out = low[full]
@@ -112,12 +111,11 @@ def encode(ids: np.ndarray, length: int) -> bytes:
     data = np.concatenate([*words, low >> _WORD, low & _LOW]).astype("<u4")[order]
     stops = np.cumsum(used + 2)
     starts = stops - used - 2
-    for lane, at in carries:  # a carry goes into the words put out before it
-        at += starts[lane]
-        while data[at] == 0xFFFFFFFF:
-            data[at] = 0
-            at -= 1
-        data[at] += 1
+    at = np.concatenate([starts[carried] + place for carried, place in carries])
+    while len(at):  # a carry goes into the words put out before it, and on from a word that overflows
+        at, times = np.unique(at, return_counts=True)
+        data[at] += times.astype("<u4")
+        at = at[data[at] < times] - 1
     sums = np.array([zlib.crc32(data[a:b].tobytes()) for a, b in zip(starts, stops)], "<u4")
     counted = zlib.compress(np.diff(found, prepend=np.uint32(0)).tobytes() + shares.tobytes())
     head = _START.pack(len(ids), length, len(counted), zlib.crc32(counted))

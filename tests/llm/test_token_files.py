@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickworks.llm import rangecoder, tokenfiles
+from clickworks.llm import packing, rangecoder, tokenfiles
 
 ODD_TEXTS = [None, "", " \n ", "İx ÉCOLE don't I'LL", "<|endoftext|> a", "日本語 x\xa0y क़.", "a\x0bb 12a3b ##!", "ab cd " * 3000, "ab cd"]
 
@@ -31,6 +31,21 @@ def test_coder_packs_repeated_ids_and_finds_damage():
         rangecoder.decode(bytes(broken))
 
 
+def test_new_words_are_encoded_together_and_known_ones_not_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer, calls = packing.WordEncoder(path), Tokenizer.from_file(path), []
+    encode_some = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts, *rest: calls.append(len(texts)) or encode_some(texts, *rest))
+    words = [f"é{chr(97 + i // 26)}{chr(97 + i % 26)}{mark}" for i in range(200) for mark in ("%%", "", ".")]
+    texts = [f" {' '.join(words)}\n", "", " ", *words]
+    want = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert encoder.encode(texts) == want and len(calls) < 10
+    calls.clear()
+    assert encoder.encode(texts) == want and not sum(calls)
+
+
 @pytest.mark.parametrize("section_ids", [500, tokenfiles.SECTION_IDS])
 def test_files_hold_every_document_in_order(spark, section_ids):
     from tokenizers import Tokenizer
