feedback_to_rank_counts: read the members of a post at once, without absent-path lookups

Symptom: judging and stamping feedback posts took about 85 microseconds of CPU a post, mostly outside the JSON parser.
Evidence: a profile showed exceptions that Spark raises and catches for each absent path, type names built for every result, and results copied one by one.
Fix: text is parsed without looking for a second value, which the other check already rules out; members are read in one conversion, absent ones included; posts with a client timestamp are split into members once, not once per member.
Effect: at 1 GB of input CPU 668 -> 451 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1979 -> 1398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 91 -> 86 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 769 -> 731 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 62 -> 58 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -17,14 +17,13 @@ _WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?\z"
 def parse(text: Column) -> Column:
     """VARIANT of the JSON text, or SQL NULL when it is not valid JSON.
 
-    The parser stops at the end of the first value. Text is one whole value only if it is
-    valid both as the sole element of an array and as the value of an object's member.
-    Objects that repeat a key are not accepted.
+    The parser stops at the end of the first value. Text is one whole value if it is valid both
+    inside an array and as the value of an object's member: what may follow a first value there
+    differs. Objects that repeat a key are not accepted.
     """
     elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    single = F.try_variant_get(elements, "$[1]", "variant").isNull() & member.isNotNull()
-    return F.when(single, F.try_variant_get(elements, "$[0]", "variant"))
+    return F.when(member.isNotNull(), F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def mark_numbers(text: Column) -> Column:
@@ -57,6 +56,14 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
+def members(v: Column, *names: str) -> Column:
+    """Struct of the named members, each like `field` returns it; null when `v` is not an object.
+
+    Absent members cost nothing here, while `field` raises and catches an exception for each.
+    """
+    return F.try_variant_get(v, "$", f"struct<{','.join(f'{name}:variant' for name in names)}>")
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
@@ -123,11 +130,15 @@ def elements(v: Column) -> Column:
 
 
 def truthy(v: Column) -> Column:
-    """Python truthiness of a JSON value; false when absent."""
+    """Python truthiness of a JSON value; false when absent.
+
+    Whatever converts to a number other than zero is truthy, so most values need no look at their type.
+    """
     t = kind(v)
     number = F.try_variant_get(v, "$", "double")
     return (
         F.when(v.isNull(), F.lit(False))
+        .when(number != 0, F.lit(True))
         .when(t == "VOID", F.lit(False))
         .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(t == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)

@@ -24,17 +24,15 @@ def _reason(v: Column, query: Column, results: Column, body: Column, allow_zero_
     query_ok = jv.truthy(query)
     if allow_zero_query:
         query_ok = query_ok | jv.is_numeric_zero(query)
-    elements_ok = F.forall(
-        F.coalesce(jv.elements(results), F.array()),
-        lambda e: jv.is_object(e) & jv.present(jv.field(e, "resultId")) & jv.present(jv.field(e, "clicked")),
-    )
+    shown = F.try_variant_get(results, "$", "array<struct<resultId:variant,clicked:variant>>")
+    complete = F.forall(shown, lambda e: jv.present(e["resultId"]) & jv.present(e["clicked"]))
     return (
         F.when(body.isNull() | (F.trim(body) == ""), F.lit("empty_body"))
         .when(v.isNull(), F.lit("invalid_json"))
-        .when(~jv.is_object(v), F.lit("not_an_object"))
+        .when(query.isNull() & ~jv.is_object(v), F.lit("not_an_object"))
         .when(~query_ok, F.lit("falsy_query"))
-        .when(jv.present(results) & ~jv.is_array(results), F.lit("results_not_an_array"))
-        .when(jv.present(results) & ~elements_ok, F.lit("bad_result_element"))
+        .when(jv.present(results) & shown.isNull(), F.lit("results_not_an_array"))
+        .when(~complete, F.lit("bad_result_element"))
     )
 
 
@@ -45,10 +43,8 @@ def validate_feedback(posts: DataFrame, allow_zero_query: bool = False, body: st
     """
     cols = posts.columns
     parsed = posts.withColumn("_v", jv.parse(F.col(body)))
-    members = parsed.withColumns(
-        {"_q": jv.field(F.col("_v"), "query"), "_r": jv.field(F.col("_v"), "results")}
-    )
-    reason = _reason(F.col("_v"), F.col("_q"), F.col("_r"), F.col(body), allow_zero_query)
+    members = parsed.withColumn("_m", jv.members(F.col("_v"), "query", "results"))
+    reason = _reason(F.col("_v"), F.col("_m.query"), F.col("_m.results"), F.col(body), allow_zero_query)
     return members.select(*cols, reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
 
 
@@ -71,9 +67,9 @@ def with_stamp(df: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> Da
     values keep their text. A null receive time becomes a null timestamp.
     """
     cols = df.columns
-    trimmed = F.regexp_replace(F.col(body), r"^[ \t\n\r]+|[ \t\n\r]+$", "")
+    trimmed = F.btrim(F.col(body), F.lit(" \t\n\r"))
     base = df.withColumn("_text", trimmed).withColumn("_v", jv.parse(F.col("_text")))
-    base = base.withColumn("_ts", jv.field(F.col("_v"), "timestamp"))
+    base = base.withColumn("_ts", jv.members(F.col("_v"), "timestamp")["timestamp"])
     text, ts = F.col("_text"), F.col("_ts")
     has_ts = jv.present(ts)
     stamp = local_time(F.col("received_at"), zone)
@@ -84,8 +80,14 @@ def with_stamp(df: DataFrame, zone: str = SERVER_ZONE, body: str = "body") -> Da
         F.when(inner == "", F.lit("")).otherwise(F.concat(F.lit(","), inner)),
         F.lit("}"),
     )
-    texts = F.from_json(jv.mark_numbers(text), "map<string,string>")
-    typed = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    # Columns of their own, as each member would parse the whole object again.
+    base = base.withColumns(
+        {
+            "_texts": F.when(has_ts, F.from_json(jv.mark_numbers(text), "map<string,string>")),
+            "_typed": F.when(has_ts, F.try_variant_get(F.col("_v"), "$", "map<string,variant>")),
+        }
+    )
+    texts, typed = F.col("_texts"), F.col("_typed")
 
     def member(k: Column) -> Column:
         value = F.element_at(typed, k)

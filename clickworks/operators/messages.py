@@ -47,23 +47,15 @@ def _decoded(messages: DataFrame, value: str, keep: list[str]) -> DataFrame:
     """
     v = F.col("_v")
     parsed = messages.select(*keep, jv.parse(F.col(value)).alias("_v"))
-    members = parsed.select(
-        *keep,
-        jv.is_object(v).alias("_obj"),
-        jv.field(v, "query").alias("_q"),
-        jv.field(v, "timestamp").alias("_t"),
-        jv.field(v, "results").alias("_r"),
-    )
+    members = parsed.select(*keep, jv.members(v, "query", "timestamp", "results").alias("_m"))
     typed = members.select(
         *keep,
-        "_obj",
-        jv.integer_or_numeric_string(F.col("_q")).alias("query"),
-        jv.json_string(F.col("_t")).alias("timestamp"),
-        _typed_results(F.col("_r")).alias("results"),
+        jv.integer_or_numeric_string(F.col("_m.query")).alias("query"),
+        jv.json_string(F.col("_m.timestamp")).alias("timestamp"),
+        _typed_results(F.col("_m.results")).alias("results"),
     )
     complete = (
-        F.col("_obj")
-        & F.col("query").isNotNull()
+        F.col("query").isNotNull()
         & F.col("timestamp").isNotNull()
         & F.col("results").isNotNull()
         & F.forall("results", lambda r: r["resultId"].isNotNull() & r["clicked"].isNotNull())

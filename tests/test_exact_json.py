@@ -1,6 +1,7 @@
 """Broken, repeated and very precise JSON values. All texts here are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from clickworks.operators.feedback import stamp_feedback, validate_feedback
 from clickworks.operators.impressions import assign_record_ids
 from clickworks.operators.messages import decode_rank_count, latest_rank_counts
 from clickworks.sources.sessions import ROW_KEY, sessions_from_json_lines
+from clickworks.streaming.feedback import judged_posts
 
 BODY = '{"query":1,"results":[]}'
 TRAILING = [" trailing", " {}", "}", "]", ",1", '],[2', '},{"a":1']
@@ -25,6 +27,30 @@ def test_text_after_a_value_makes_it_invalid(spark, text):
     assert [r.post_id for r in sessions.collect()] == [2] and [r.post_id for r in rejected.collect()] == [1]
 
 
+def _is_json(text):
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def test_only_one_whole_value_is_parsed(spark):
+    tokens = ["1", '"a"', ",", ":", "[", "]", "{", "}"]
+    texts = ["".join(t) for n in range(6) for t in product(tokens, repeat=n)]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").where(jv.parse(F.col("t")).isNotNull())
+    assert {r.t for r in found.collect()} == set(filter(_is_json, texts))
+
+
+def test_judging_posts_looks_up_no_absent_members(spark, capsys):
+    # Each such lookup raises and catches an exception inside Spark.
+    posts = spark.createDataFrame([(1, BODY)], "post_id bigint, body string").withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    capsys.readouterr()
+    judged_posts(posts).explain(True)
+    plan = capsys.readouterr().out
+    assert "$[0]" in plan and "$[1]" not in plan and "$.timestamp" not in plan
+
+
 def test_a_broken_count_record_does_not_win(spark):
     good, late = '{"rank":1,"count":5}', '{"rank":1,"count":9} x'
     log = spark.createDataFrame([(1, good), (2, late)], "msg_offset bigint, value string")
