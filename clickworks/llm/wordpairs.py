@@ -28,6 +28,8 @@ PART_CHARS = 40_000_000
 LEAST_PARTS = 48
 #: A first word is spread if its pairs would take more than this share of a part.
 MOST_OF_PART = 1 / 8
+#: Slots for each part, by which words are counted before frequent ones are looked for.
+SLOTS = 512
 #: Pairs and texts that a task sums up at a time.
 CHUNK_PAIRS = 3_000_000
 CHUNK_TEXTS = 60_000
@@ -124,6 +126,17 @@ class Spread:
             kinds[rows] = np.minimum(kinds[rows] * self.slices[word].astype(np.int64), total[rows])
 
 
+def words_above(counts: DataFrame, most: float, slots: int) -> DataFrame:
+    """(word, n) for each word that occurs more than `most` times. `counts` may have several rows for a word.
+
+    A frequent word makes the sum of its slot large too, so only words of such slots are
+    shuffled. There can be no more such slots than the sum of all `n` divided by `most`.
+    """
+    counts = counts.withColumn("slot", F.pmod("word", F.lit(slots)))
+    large = counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") > most).select("slot")
+    return counts.join(F.broadcast(large), "slot", "left_semi").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > most)
+
+
 def frequent_words(docs: DataFrame, parts: int) -> Spread:
     """The first words to spread over several of `parts` parts. `docs` has columns lang and text."""
 
@@ -143,9 +156,9 @@ def frequent_words(docs: DataFrame, parts: int) -> Spread:
         yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "n": n})
 
     with Intermediates(docs.sparkSession) as tables:
-        counts = tables.table(docs.select("lang", "text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+        counts = tables.table(docs.select("lang", "text").mapInArrow(count, "word bigint, n bigint"))
         most = max((counts.agg(F.sum("n")).first()[0] or 0) / parts * MOST_OF_PART, 1)
-        return Spread({r["word"] % (1 << 64): r["n"] for r in counts.where(F.col("n") > most).collect()}, most)
+        return Spread({r["word"] % (1 << 64): r["n"] for r in words_above(counts, most, parts * SLOTS).collect()}, most)
 
 
 def _pack(*columns: np.ndarray) -> bytes:

@@ -74,3 +74,14 @@ def test_frequent_words_are_counted_over_all_texts(spark):
     of = int(wordpairs.contexts("en", ["of a"])[3][1])
     assert dict(zip(spread.words.tolist(), spread.totals.tolist()))[of] == 20_000
     assert wordpairs.frequent_words(docs.limit(0), 8).words.size == 0
+
+
+def test_words_of_small_slots_are_not_shuffled(spark, capsys):
+    # Words 1 and 4 share a slot, as do 2 and -1; word 3 is alone.
+    rows = [(1, 6), (1, 5), (4, 2), (2, 6), (-1, 5), (3, 10)]
+    found = wordpairs.words_above(spark.createDataFrame(rows, "word bigint, n bigint").repartition(3), 10, 3)
+    capsys.readouterr()
+    found.explain()
+    above, below = capsys.readouterr().out.split("LeftSemi", 1)
+    assert "hashpartitioning(word" in above and "hashpartitioning(word" not in below
+    assert list(map(tuple, found.collect())) == [(1, 11)]
